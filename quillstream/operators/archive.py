@@ -15,29 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ..sources.csv import READ_OPTIONS, WRITE_OPTIONS
+
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "quoteAll": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
-    "nullValue": "",
-    "encoding": "UTF-8",
-}
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "multiLine": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "FAILFAST",
-    "encoding": "UTF-8",
-}
+# Nulls are written as empty unquoted fields and empty strings as "", so a
+# reader can tell them apart (see sources.csv).
+CSV_WRITE_OPTIONS = WRITE_OPTIONS
+CSV_READ_OPTIONS = READ_OPTIONS
 
 
 def write_partitioned_csv(df: DataFrame, path: str, partition_col: str, mode: str = "append") -> None:
@@ -51,8 +36,8 @@ def read_partitioned_csv(spark: SparkSession, path: str, columns: Sequence[str],
                          empty_as: str | None = "") -> DataFrame:
     """Read a partitioned CSV archive back as text columns.
 
-    Empty fields read as ``empty_as`` (the empty string by default, since the
-    writer spells null and empty alike); the partition column stays text.
+    Null fields read as ``empty_as`` when it is given (the empty string by
+    default); the partition column stays text.
     """
     schema = StructType([StructField(c, StringType()) for c in columns])
     reader = spark.read.options(**CSV_READ_OPTIONS).option("basePath", path).schema(

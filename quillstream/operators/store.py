@@ -55,6 +55,30 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def touch_many(spark: SparkSession, paths: list[str]) -> None:
+    """Create empty marker files in bulk.
+
+    Uses Arrow's native file systems (local, HDFS, S3, GCS) when the path's
+    scheme is one they handle, which avoids one JVM round trip per file; the
+    Hadoop file system of the session is the fallback.
+    """
+    if not paths:
+        return
+    try:
+        from pyarrow import fs as pafs
+        arrow_fs, first = pafs.FileSystem.from_uri(paths[0] if "://" in paths[0] else "file://" + paths[0])
+        prefix_len = len(paths[0]) - len(first)
+        for p in paths:
+            target = p[prefix_len:] if "://" in p else p
+            arrow_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
+            arrow_fs.open_output_stream(target).close()
+        return
+    except (ImportError, ValueError, OSError):
+        pass
+    for p in paths:
+        touch(spark, p)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .. import profiles
-from .text import ascii_lower, code_points
+from .text import ascii_fold, code_points
 
 
 def company_by_account(author: Column, accounts: Mapping[str, str] | None = None,
@@ -37,8 +37,7 @@ def author_number(author: Column) -> Column:
     Surrounding white space is ignored; the rest must be an optional minus
     sign and digits that fit in 64 bits.
     """
-    digits = F.regexp_extract(author, "^\\s*(-?[0-9]+)\\s*$", 1)
-    return digits.try_cast("bigint")
+    return F.when(author.rlike("^\\s*-?[0-9]+\\s*$"), F.trim(author, F.lit(" \t\n\r\f\u000b")).try_cast("bigint"))
 
 
 def company_by_modulo(author: Column, companies: Iterable[str] = profiles.MODULO_COMPANIES) -> Column:
@@ -69,11 +68,13 @@ def priority_by_keywords(text: Column, high: Iterable[str] = profiles.KEYWORDS_H
     ``ignore_case`` only ASCII letters are folded.  ``null_text`` is the label
     of a null text.
     """
-    haystack = ascii_lower(text) if ignore_case else text
+    haystack = ascii_fold(text) if ignore_case else text
     high = [w.lower() for w in high] if ignore_case else list(high)
     medium = [w.lower() for w in medium] if ignore_case else list(medium)
-    return (F.when(text.isNull(), F.lit(null_text))
-             .when(_contains_any(haystack, high), "HIGH")
+    # The folded text sits in the first (always evaluated) branch, so code
+    # generation computes it once per row and reuses it in the later branch.
+    return (F.when(_contains_any(haystack, high), "HIGH")
+             .when(text.isNull(), F.lit(null_text))
              .when(_contains_any(haystack, medium), "MEDIUM")
              .otherwise(default))
 

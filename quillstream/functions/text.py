@@ -34,10 +34,19 @@ def nonempty(text: Column) -> Column:
     return text.isNotNull() & (F.length(text) > 0)
 
 
-_ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
+# The only code points outside ASCII whose lower case contains an ASCII letter
+# are U+212A KELVIN SIGN (lower case "k") and U+0130 (lower case "i" followed
+# by a combining dot, which cannot complete an ASCII word that continues).
+KELVIN_SIGN = "\u212a"
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case ASCII letters only, leaving every other code point alone."""
-    return F.translate(text, _ASCII_UPPER, _ASCII_LOWER)
+def ascii_fold(text: Column) -> Column:
+    """Text for ASCII case-insensitive substring tests of ASCII words.
+
+    Equal to folding only A-Z to a-z as far as finding ASCII keywords goes:
+    Spark's ``lower`` also folds other scripts, which never yields an ASCII
+    letter except for the Kelvin sign, so that is replaced first by a
+    character that matches no keyword.  ``lower`` runs far faster than a
+    per-character ``translate``.
+    """
+    return F.lower(F.replace(text, F.lit(KELVIN_SIGN), F.lit("\ufffd")))

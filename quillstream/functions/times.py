@@ -39,6 +39,7 @@ _EVENT_FORM = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _TYPED_FORM = "^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})(\\.[0-9]{1,9})?$"
 
 _CANONICAL = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
+_ISO_PATTERN = "yyyy-MM-dd[['T'][' ']HH:mm[:ss][.SSSSSS]]XXX"
 
 
 def _canonical(date_time: Column, fraction: Column, offset: Column) -> Column:
@@ -61,15 +62,16 @@ def parse_source_time(text: Column) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """Instant of an ISO 8601 time text (see module notes), else null."""
-    def group(i: int) -> Column:
-        return F.nullif(F.regexp_extract(text, _ISO_FORM, i), F.lit(""))
-
-    date, minutes, seconds, fraction, offset = (group(i) for i in range(1, 6))
-    date_time = F.concat(date, F.lit(" "), F.coalesce(minutes, F.lit("00:00")), F.lit(":"),
-                         F.coalesce(seconds, F.lit("00")))
-    offset = F.when(offset.isNull() | (offset == "Z"), F.lit("+00:00")).otherwise(offset)
-    return F.when(text.rlike(_ISO_FORM), _canonical(date_time, fraction, offset))
+    """Instant of an ISO 8601 time text (see module notes), else null.
+
+    One regular expression checks the whole text; a single pattern with
+    optional sections then parses it, with ``Z`` appended when the text
+    carries no offset so that it reads as UTC.
+    """
+    has_offset = text.endswith("Z") | (
+        (F.length(text) >= 16) & F.substring(text, -6, 1).isin("+", "-") & (F.substring(text, -3, 1) == ":"))
+    zoned = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(_ISO_FORM), F.try_to_timestamp(zoned, F.lit(_ISO_PATTERN)))
 
 
 def parse_event_time(text: Column) -> Column:

@@ -2,9 +2,9 @@
 
 Archives are plain CSV folders written with ``partitionBy``: one folder per
 minute key, a header in every file, text written unchanged (no white-space
-trimming; quotes, commas and newlines quoted).  Rows are repartitioned by the
-minute key first, so each minute folder gets one file per write instead of one
-per task.
+trimming; quotes, commas and newlines quoted).  Rows are rebalanced by the
+minute key first, so a minute folder gets few files per write, and a minute
+holding many rows is still written by several tasks.
 """
 
 from __future__ import annotations
@@ -26,8 +26,14 @@ CSV_READ_OPTIONS = READ_OPTIONS
 
 
 def write_partitioned_csv(df: DataFrame, path: str, partition_col: str, mode: str = "append") -> None:
-    """Write CSV folders partitioned by ``partition_col``, one header per file."""
-    (df.repartition(partition_col)
+    """Write CSV folders partitioned by ``partition_col``, one header per file.
+
+    Rows are rebalanced by the partition key first: adaptive execution groups
+    small keys so that a folder gets few files, and splits a key that holds a
+    large share of the rows (a whole micro-batch shares one processing minute)
+    across several writer tasks instead of one.
+    """
+    (df.hint("rebalance", partition_col)
        .write.mode(mode).options(**CSV_WRITE_OPTIONS)
        .partitionBy(partition_col).csv(path))
 

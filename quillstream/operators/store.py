@@ -120,12 +120,19 @@ class MessageStore:
         """
         current = self.read()
         extra = [c for c in order if c not in key]
-        rows = candidates.select(*key, "text", "company", "priority", *extra)
-        new = keyed.insert_if_absent(current, rows, key, order)
+        rows = candidates.select(*key, "text", "company", "priority", *extra).checkpoint(eager=True)
+        span = rows.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
+        # Only stored rows inside the batch's time span can share a key with it;
+        # the range filter reaches the Parquet scan, which skips row groups
+        # outside it (appended files are written sorted by time).
+        in_span = F.col("created_at").between(F.lit(span["lo"]), F.lit(span["hi"])) if span["lo"] else F.lit(False)
+        nearby = current.where(in_span)
+        new = keyed.insert_if_absent(nearby, rows, key, order)
         base_id = keyed.next_id_base(current)
         out = keyed.stamp(keyed.assign_ids(new, base_id), clock=clock)
         out = out.withColumn("text_length", code_points(F.col("text"))).checkpoint(eager=True)
-        out.select(*self.schema.fieldNames()).write.mode("append").parquet(self.path)
+        (out.select(*self.schema.fieldNames()).sortWithinPartitions("created_at")
+            .write.mode("append").parquet(self.path))
         return out
 
 

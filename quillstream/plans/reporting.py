@@ -113,8 +113,34 @@ def consumer_outcomes(records: DataFrame, stored: DataFrame) -> DataFrame:
                    .drop("_new"))
 
 
+def outcome_counts(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Records per consumer outcome, without numbering single records.
+
+    One aggregation groups rejected records by reason and accepted records by
+    (author, instant), so repeats collapse before any join.  A left join with
+    the stored keys (each key once on both sides; rejected groups have no key
+    and match nothing) then tells per accepted key whether its first record
+    is ``stored`` or a ``duplicate``, like the rest of that key's records.
+    """
+    checked = consumer_checked(records)
+    accepted = F.col("reject_reason").isNull()
+    grouped = (checked.select(
+        "reject_reason",
+        F.when(accepted, F.col("author_id")).alias("author_id"),
+        F.when(accepted, F.col("instant")).alias("instant"))
+        .groupBy("reject_reason", "author_id", "instant").agg(F.count(F.lit(1)).alias("n")))
+    in_store = stored.select("author_id", F.col("created_at").alias("instant"), F.lit(1).alias("present"))
+    joined = grouped.join(in_store, ["author_id", "instant"], "left")
+    new = F.when(F.col("present").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
+    parts = (F.when(F.col("reject_reason").isNotNull(),
+                    F.array(F.struct(F.col("reject_reason").alias("outcome"), F.col("n").alias("n"))))
+              .otherwise(F.array(F.struct(F.lit("stored").alias("outcome"), new.alias("n")),
+                                 F.struct(F.lit("duplicate").alias("outcome"), (F.col("n") - new).alias("n")))))
+    return (joined.select(F.explode(parts).alias("o")).select("o.*")
+                  .groupBy("outcome").agg(F.sum("n").cast("long").alias("records"))
+                  .where(F.col("records") > 0))
+
+
 def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome counts of consuming the enriched topic into the stored table."""
-    outcomes = consumer_outcomes(tables.enriched_records(spark, tables_dir),
-                                 tables.stored_messages(spark, tables_dir))
-    return outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("records"))
+    return outcome_counts(tables.enriched_records(spark, tables_dir), tables.stored_messages(spark, tables_dir))

@@ -5,12 +5,15 @@ Parquet files appended by inserts.  Rows never change once written, so an
 insert only has to append the rows whose key is absent; a replayed insert
 finds every key present and appends nothing, which makes it idempotent.
 
-``VersionedTable`` holds a table that is rewritten by upserts (last write
-wins).  Each write produces a complete new version in its own folder, named
-by a caller-chosen version number (a micro-batch id); re-running a version
-overwrites that folder with the same content, and readers take the highest
-version that finished.  Without a table format offering MERGE this keeps
-upserts atomic and repeatable.
+``BucketedTable`` holds a keyed table that upserts rewrite (last write
+wins).  Rows live in hash buckets of the key (``bucket=<n>`` folders); an
+upsert reads only the buckets its incoming keys fall in, merges, and
+overwrites just those buckets.  Applying the same batch again gives the same
+table, so a replayed micro-batch is harmless.
+
+``VersionedTable`` holds a small table (a report) rewritten whole: each write
+is a complete version in its own folder named by a micro-batch id, and
+readers take the highest finished version.
 """
 
 from __future__ import annotations
@@ -136,6 +139,55 @@ class MessageStore:
         return out
 
 
+class BucketedTable:
+    """A keyed table in hash buckets; upserts rewrite only touched buckets."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int = 64,
+                 base: DataFrame | None = None):
+        self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), list(key), buckets
+        if base is not None and not self.exists():
+            self._write(self._bucketed(base), "overwrite")
+
+    def _bucketed(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)))
+
+    def _write(self, df: DataFrame, mode: str) -> None:
+        # Rebalance by bucket: few files per bucket, and adaptive execution
+        # splits a large bucket over several writer tasks.
+        (df.hint("rebalance", "bucket").write.mode(mode).option("partitionOverwriteMode", "dynamic")
+           .partitionBy("bucket").parquet(self.path))
+        touch(self.spark, f"{self.path}/{self.MARKER}")
+
+    MARKER = "_table_written"
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, f"{self.path}/{self.MARKER}")
+
+    def read(self) -> DataFrame | None:
+        if not self.exists():
+            return None
+        return self.spark.read.parquet(self.path).drop("bucket")
+
+    def upsert(self, incoming: DataFrame, order: Sequence[str], columns: Sequence[str]) -> None:
+        """Per key keep the latest incoming row (by ``order``) over the stored one.
+
+        Touched buckets (at most ``buckets`` numbers) come back to the driver to
+        prune the read to those folders; the merged buckets are checkpointed so
+        the overwrite no longer reads the folders it replaces.
+        """
+        latest = self._bucketed(keyed.last_per_key(incoming, self.key, order).select(*columns))
+        if not self.exists():
+            self._write(latest, "overwrite")
+            return
+        touched = [r[0] for r in latest.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        current = self.spark.read.parquet(self.path).where(F.col("bucket").isin(touched))
+        kept = current.join(latest.select(*self.key), self.key, "left_anti")
+        merged = kept.select(*columns, "bucket").unionByName(latest.select(*columns, "bucket")).checkpoint(eager=True)
+        self._write(merged, "overwrite")
+
+
 class VersionedTable:
     """A table rewritten as whole versions ``<root>/v=<n>`` (see module notes)."""
 

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import publish
-from ..operators.store import MessageStore, VersionedTable
+from ..operators.store import BucketedTable, MessageStore, VersionedTable
 from ..session import fresh_location
 from ..sources import tables
 from ..sources.tables import ARRIVAL_ORDER
 from ..sources.topics import table_topic_stream
 from ..streaming import delivery, jobs
 from ..streaming.runner import run_available
-from .archives import read_event_archive, write_event_archive, event_minute_rows
+from .archives import event_minute_rows, read_event_archive, write_event_archive
+from .stores import PROTOTYPE_COLUMNS, by_id_table, prototype_table
 
 
 def _parquet_sink(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
@@ -125,14 +126,14 @@ def _typed_rows(batch: DataFrame) -> DataFrame:
 def clean_upsert_typed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The by-id table after streaming the raw topic's complete typed records."""
     root = fresh_location(spark, "by_id_stream")
-    table = VersionedTable(spark, f"{root}/table", base=tables.posts_by_id(spark, tables_dir))
+    table = by_id_table(spark, f"{root}/table", base=tables.posts_by_id(spark, tables_dir))
     write = partial(_upsert_by_id, table)
     run_available(_raw_stream(spark, tables_dir).writeStream.foreachBatch(write), f"{root}/checkpoint")
     return table.read()
 
 
-def _upsert_by_id(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
-    delivery.upsert_batch(batch, batch_id, table, _typed_rows, ["tweet_id"], tables.BY_ID_COLUMNS)
+def _upsert_by_id(table: BucketedTable, batch: DataFrame, batch_id: int) -> None:
+    delivery.upsert_batch(batch, table, _typed_rows, tables.BY_ID_COLUMNS)
 
 
 FEED_FIELDS = ("author_id", "created_at", "text", "text_length", "company", "priority")
@@ -150,9 +151,8 @@ def _keyed_rows(rows: DataFrame) -> DataFrame:
 def fan_out_batch(root: str, batch: DataFrame, batch_id: int) -> None:
     """Feed the keyed table, the event-minute archive and the feed topic from one read."""
     rows = jobs.fan_out_rows(batch, clock=delivery.batch_clock()).persist()
-    table = VersionedTable(rows.sparkSession, f"{root}/table")
-    columns = ("author_id", "created_at", "tweet_text", "text_length", "company", "priority", "processed_at")
-    delivery.upsert_batch(rows, batch_id, table, _keyed_rows, ["author_id", "created_at"], columns)
+    table = prototype_table(rows.sparkSession, f"{root}/table")
+    delivery.upsert_batch(rows, table, _keyed_rows, PROTOTYPE_COLUMNS)
     write_event_archive(event_minute_rows(rows), f"{root}/archive", batch_id)
     delivery.append_once(jobs.as_topic(rows, FEED_FIELDS, explicit_nulls=True), f"{root}/topic", batch_id)
     rows.unpersist()
@@ -174,7 +174,7 @@ def fan_out_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows each of the three sinks holds after one streaming read."""
     root = fresh_location(spark, "fan_out")
     run_fan_out(spark, _raw_stream(spark, tables_dir), root)
-    table = VersionedTable(spark, f"{root}/table").read()
+    table = prototype_table(spark, f"{root}/table").read()
     counts = [("table", table), ("archive", read_event_archive(spark, f"{root}/archive")),
               ("topic", spark.read.parquet(f"{root}/topic"))]
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("sink"), "rows") for name, df in counts]

@@ -107,3 +107,26 @@ def test_assign_ids_unique_across_partitions(spark):
     ids = [r["id"] for r in df.collect()]
     assert len(set(ids)) == 1000 and min(ids) >= 100
     assert df.select(F.min("id")).first()[0] == 100
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
+    from quillstream.operators.store import BucketedTable
+    base = spark.createDataFrame([(str(i), f"t{i}", "a", T0) for i in range(40)],
+                                 "tweet_id string, text string, author_id string, created_at timestamp")
+    path = fresh_location(spark, "bucketed")
+    table = BucketedTable(spark, path, ["tweet_id"], buckets=8, base=base)
+    before = {r["tweet_id"]: r["text"] for r in table.read().collect()}
+    incoming = spark.createDataFrame([("3", "new3", "b", None, T0, 0, 1), ("3", "older", "b", None, T0, 0, 0),
+                                      ("99", "new99", "c", T0, T0, 1, 0)],
+                                     "tweet_id string, text string, author_id string, created_at timestamp, "
+                                     "broker_time timestamp, feed_partition int, partition_offset long")
+    cols = ("tweet_id", "text", "author_id", "created_at")
+    order = ("broker_time", "feed_partition", "partition_offset")
+    table.upsert(incoming, order, cols)
+    once = {r["tweet_id"]: r["text"] for r in table.read().collect()}
+    table.upsert(incoming, order, cols)
+    twice = {r["tweet_id"]: r["text"] for r in table.read().collect()}
+    assert once == twice and len(once) == 41
+    assert once["3"] == "new3" and once["99"] == "new99"
+    assert all(once[k] == v for k, v in before.items() if k != "3")
+    assert table.read().columns == list(cols)

@@ -11,7 +11,7 @@ from quillstream.operators import reports
 from quillstream.operators.store import MessageStore, VersionedTable
 from quillstream.plans import streams
 from quillstream.plans.archives import read_event_archive
-from quillstream.plans.stores import enriched_candidates
+from quillstream.plans.stores import enriched_candidates, prototype_table
 from quillstream.session import fresh_location
 from quillstream.sources.topics import TOPIC_SCHEMA, file_topic_stream
 from quillstream.streaming import delivery, jobs
@@ -140,7 +140,7 @@ def test_fan_out_batch_replay_keeps_counts(spark):
     batch = topic(spark, RAW)
     for _ in range(2):
         streams.fan_out_batch(root, batch, 0)
-    table = VersionedTable(spark, f"{root}/table").read()
+    table = prototype_table(spark, f"{root}/table").read()
     assert table.count() == 4
     assert read_event_archive(spark, f"{root}/archive").count() == 6
     assert spark.read.parquet(f"{root}/topic").count() == 6

@@ -144,3 +144,35 @@ def outcome_counts(records: DataFrame, stored: DataFrame) -> DataFrame:
 def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome counts of consuming the enriched topic into the stored table."""
     return outcome_counts(tables.enriched_records(spark, tables_dir), tables.stored_messages(spark, tables_dir))
+
+
+def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per author: stored messages, first and last instant, HIGH-priority count.
+
+    Shows which authors carry a large share of the traffic; partial
+    aggregation keeps a hot author to one partial row per task.
+    """
+    df = tables.stored_messages(spark, tables_dir)
+    return df.groupBy("author_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"),
+        F.count_if(F.col("priority") == "HIGH").cast("long").alias("high_priority_count"))
+
+
+def hourly_company_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored messages per company and UTC hour of their time, with HIGH counts."""
+    df = tables.stored_messages(spark, tables_dir)
+    # The start of the UTC hour, from epoch seconds, whatever the session zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("created_at")) / 3600) * 3600)
+    return (df.withColumn("hour", hour)
+              .groupBy("company", "hour").agg(
+                  F.count(F.lit(1)).alias("messages"),
+                  F.count_if(F.col("priority") == "HIGH").cast("long").alias("high_priority_count")))
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected export rows per first failed rule and source file."""
+    checked = validate.quarantine(tables.post_export(spark, tables_dir), validate.export_rules())
+    return (checked.where(F.col("reject_reason").isNotNull())
+                   .groupBy("reject_reason", "source_file").agg(F.count(F.lit(1)).alias("rows")))

@@ -95,6 +95,7 @@ class MessageStore:
     def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None,
                  schema: StructType = STORED_SCHEMA):
         self.spark, self.path, self.base, self.schema = spark, path, base, schema
+        self._next_id: int | None = None
         if not path_exists(spark, path):
             spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
@@ -131,11 +132,15 @@ class MessageStore:
         in_span = F.col("created_at").between(F.lit(span["lo"]), F.lit(span["hi"])) if span["lo"] else F.lit(False)
         nearby = current.where(in_span)
         new = keyed.insert_if_absent(nearby, rows, key, order)
-        base_id = keyed.next_id_base(current)
+        # The id high-water mark is read from the table once; later inserts
+        # advance it from their own new rows instead of rescanning the table.
+        base_id = self._next_id if self._next_id is not None else keyed.next_id_base(current)
         out = keyed.stamp(keyed.assign_ids(new, base_id), clock=clock)
         out = out.withColumn("text_length", code_points(F.col("text"))).checkpoint(eager=True)
         (out.select(*self.schema.fieldNames()).sortWithinPartitions("created_at")
             .write.mode("append").parquet(self.path))
+        top = out.agg(F.max("id")).first()[0]
+        self._next_id = base_id if top is None else max(base_id, top + 1)
         return out
 
 

@@ -38,17 +38,20 @@ def text_rules(text: Column, max_len: int = profiles.MAX_TEXT_LEN,
 
 
 def export_rules(author: str = "author_id", created: str = "created_at", text: str = "text",
-                 max_author: int | None = None) -> list[Rule]:
+                 max_author: int | None = None, instant: str | None = None) -> list[Rule]:
     """Rules a CSV export row must pass to become a message.
 
     The author must be a non-empty string (blank passes), the time must parse
     in one of the source forms and the text must be non-blank and at most 280
-    code points.  ``max_author`` adds the stored table's author length limit.
+    code points.  ``max_author`` adds the stored table's author length limit;
+    ``instant`` names a column already holding the parsed time, so the time
+    is parsed once per row.
     """
     rules: list[Rule] = [("author_missing", ~nonempty(F.col(author)))]
     if max_author is not None:
         rules.append(("author_too_long", code_points(F.col(author)) > max_author))
-    rules.append(("bad_time", parse_source_time(F.col(created)).isNull()))
+    parsed = F.col(instant) if instant else parse_source_time(F.col(created))
+    rules.append(("bad_time", parsed.isNull()))
     return rules + text_rules(F.col(text))
 
 
@@ -85,7 +88,7 @@ def labels_valid(company: Column, priority: Column,
 
 def consumer_rules(require_string_author: bool = True, max_author: int | None = profiles.MAX_AUTHOR_LEN,
                    time_parser=parse_iso_time, companies: Sequence[str] = profiles.ALLOWED_COMPANIES,
-                   priorities: Sequence[str] = profiles.ALLOWED_PRIORITIES) -> list[Rule]:
+                   priorities: Sequence[str] = profiles.ALLOWED_PRIORITIES, instant: str | None = None) -> list[Rule]:
     """Rules of the enriched-topic consumer, in the order it applies them.
 
     Works on a typed decode of ``author_id, created_at, text`` plus the text
@@ -103,7 +106,7 @@ def consumer_rules(require_string_author: bool = True, max_author: int | None =
     return [
         ("missing_field", missing),
         ("bad_author", bad_author),
-        ("bad_time", time_parser(F.col("created_at")).isNull()),
+        ("bad_time", (F.col(instant) if instant else time_parser(F.col("created_at"))).isNull()),
         ("bad_label", ~labels_valid(F.col("company"), F.col("priority"), companies, priorities)),
         ("bad_text", is_blank(F.col("text")) | (code_points(F.col("text")) > profiles.MAX_TEXT_LEN)),
     ]

@@ -67,8 +67,10 @@ def head_rows(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
 
 def validated_export(df: DataFrame, max_author: int | None = None) -> DataFrame:
     """Export rows that pass the export rules, with the parsed ``instant``."""
-    valid, _ = validate.split_valid(validate.quarantine(df, validate.export_rules(max_author=max_author)))
-    return valid.withColumn("instant", times.parse_source_time(F.col("created_at")))
+    parsed = df.withColumn("instant", times.parse_source_time(F.col("created_at")))
+    rules = validate.export_rules(max_author=max_author, instant="instant")
+    valid, _ = validate.split_valid(validate.quarantine(parsed, rules))
+    return valid
 
 
 def first_export_rows(df: DataFrame, max_author: int | None = None) -> DataFrame:

@@ -145,8 +145,8 @@ def consumer_checked(records: DataFrame, time_parser=times.parse_iso_time,
     """Enriched records with ``reject_reason`` (first failed consumer rule)
     and the parsed ``instant``; empty labels become null."""
     rules = [("undecodable", ~F.col("decodable"))] + validate.consumer_rules(
-        require_string_author, max_author, time_parser, companies, priorities)
-    return (validate.quarantine(consumer_records(records), rules)
-            .withColumn("instant", time_parser(F.col("created_at")))
+        require_string_author, max_author, time_parser, companies, priorities, instant="instant")
+    flat = consumer_records(records).withColumn("instant", time_parser(F.col("created_at")))
+    return (validate.quarantine(flat, rules)
             .withColumn("company", F.nullif(F.col("company"), F.lit("")))
             .withColumn("priority", F.nullif(F.col("priority"), F.lit(""))))

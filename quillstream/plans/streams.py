@@ -12,7 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import publish
+from ..functions.payload import decode_payload
+from ..operators import ordering, publish
 from ..operators.store import BucketedTable, MessageStore, VersionedTable
 from ..session import fresh_location
 from ..sources import tables
@@ -21,6 +22,7 @@ from ..sources.topics import table_topic_stream
 from ..streaming import delivery, jobs
 from ..streaming.runner import run_available
 from .archives import event_minute_rows, read_event_archive, write_event_archive
+from .reporting import LATEST_COLUMNS
 from .stores import PROTOTYPE_COLUMNS, by_id_table, prototype_table
 
 
@@ -263,3 +265,23 @@ def archive_by_event_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_available(_raw_stream(spark, tables_dir).writeStream.foreachBatch(partial(_archive_batch, f"{root}/archive")),
                   f"{root}/checkpoint")
     return read_event_archive(spark, f"{root}/archive")
+
+
+def latest_on_stream(spark: SparkSession, enriched_topic: DataFrame, out_path: str, checkpoint: str,
+                     n: int = 15) -> None:
+    """Keep the ``n`` newest decodable enriched messages current on a stream.
+
+    Each micro-batch's own top ``n`` is merged with the previous top ``n``
+    (at most ``2n`` rows) and written as a new version, so the state never
+    grows with the stream.
+    """
+    table = VersionedTable(spark, out_path)
+    keep = ("record_id", *ARRIVAL_ORDER)
+    order = [F.col(c).desc() for c in ARRIVAL_ORDER]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_payload(batch, LATEST_COLUMNS, keep=keep).orderBy(*order).limit(n)
+        previous = table.read(before=batch_id)
+        merged = decoded if previous is None else decoded.unionByName(previous.drop("rank"))
+        table.write(ordering.top_rows(merged, order, n).withColumn("rank", F.col("rank").cast("int")), batch_id)
+    run_available(enriched_topic.writeStream.foreachBatch(write), checkpoint)

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from quillstream.operators import reports
 from quillstream.operators.store import MessageStore, VersionedTable
@@ -178,3 +179,22 @@ def test_candidates_use_iso_times(spark):
     got = {r["author_id"]: r for r in enriched_candidates(topic(spark, ENRICHED)).collect()}
     assert set(got) == {"a", "b", "12"}
     assert got["b"]["priority"] == "LOW"
+
+
+def test_latest_on_stream_equals_batch_top(spark):
+    from quillstream.plans.reporting import LATEST_COLUMNS
+    from quillstream.operators import ordering
+    from quillstream.functions.payload import decode_payload
+    root = fresh_location(spark, "latest")
+    payloads = [msg(author_id=str(i), created_at="2026-10-01 12:00:00", text=f"t{i}", company="Other") for i in range(40)]
+    payloads[5] = "{oops"
+    land_in_parts(spark, payloads, f"{root}/topic", parts=4)
+    streams.latest_on_stream(spark, file_topic_stream(spark, f"{root}/topic", max_files_per_trigger=1),
+                             f"{root}/out", f"{root}/ck")
+    got = VersionedTable(spark, f"{root}/out").read()
+    order = [F.col(c).desc() for c in ("broker_time", "feed_partition", "partition_offset")]
+    batch = ordering.top_rows(decode_payload(spark.read.parquet(f"{root}/topic"), LATEST_COLUMNS,
+                                             keep=("record_id", "broker_time", "feed_partition", "partition_offset")),
+                              order, 15)
+    assert rows(got, ["rank", "record_id"]) == rows(batch, ["rank", "record_id"])
+    assert got.count() == 15

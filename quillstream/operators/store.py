@@ -145,11 +145,26 @@ class MessageStore:
 
 
 class BucketedTable:
-    """A keyed table in hash buckets; upserts rewrite only touched buckets."""
+    """A keyed table in hash buckets; upserts rewrite only touched buckets.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int = 64,
-                 base: DataFrame | None = None):
-        self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), list(key), buckets
+    Without an explicit ``buckets`` the count follows the first table's size
+    on disk (about ``bucket_bytes`` per bucket, between 8 and 65,536) and is
+    recorded beside the data, so every later upsert hashes keys the same way.
+    """
+
+    MARKER = "_buckets_"
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int | None = None,
+                 base: DataFrame | None = None, bucket_bytes: int = 128 << 20):
+        self.spark, self.path, self.key = spark, path.rstrip("/"), list(key)
+        recorded = [int(n[len(self.MARKER):]) for n in list_names(spark, self.path) if n.startswith(self.MARKER)]
+        if recorded:
+            self.buckets = recorded[0]
+        elif buckets is not None:
+            self.buckets = buckets
+        else:
+            size = base._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() if base is not None else 0
+            self.buckets = int(min(max(int(str(size)) // bucket_bytes + 1, 8), 1 << 16))
         if base is not None and not self.exists():
             self._write(self._bucketed(base), "overwrite")
 
@@ -161,12 +176,10 @@ class BucketedTable:
         # splits a large bucket over several writer tasks.
         (df.hint("rebalance", "bucket").write.mode(mode).option("partitionOverwriteMode", "dynamic")
            .partitionBy("bucket").parquet(self.path))
-        touch(self.spark, f"{self.path}/{self.MARKER}")
-
-    MARKER = "_table_written"
+        touch(self.spark, f"{self.path}/{self.MARKER}{self.buckets}")
 
     def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.path}/{self.MARKER}")
+        return path_exists(self.spark, f"{self.path}/{self.MARKER}{self.buckets}")
 
     def read(self) -> DataFrame | None:
         if not self.exists():

@@ -54,6 +54,17 @@ def read_partitioned_csv(spark: SparkSession, path: str, columns: Sequence[str],
     return df
 
 
+def data_files(spark: SparkSession, path: str, partition_col: str) -> DataFrame:
+    """The archive's ``*.csv`` data files with their partition value (listed, not read)."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option("basePath", path)
+                 .load(path).select(F.col(partition_col).cast("string").alias(partition_col), F.col("path")))
+
+
+def partition_names(spark: SparkSession, path: str, partition_col: str) -> DataFrame:
+    """Distinct partition values that hold at least one data file."""
+    return data_files(spark, path, partition_col).select(partition_col).distinct()
+
+
 def partition_audit(spark: SparkSession, path: str, partition_col: str, columns: Sequence[str]) -> DataFrame:
     """Per partition folder: data files, data rows, and whether it has rows.
 
@@ -62,9 +73,8 @@ def partition_audit(spark: SparkSession, path: str, partition_col: str, columns:
     parsed archive; a header-only file counts as a file with no rows.  The
     default partition (rows whose key was null) reports a null name.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option("basePath", path)
-                  .load(path).select(F.col(partition_col).cast("string").alias("file_partition"),
-                                     F.col("path").alias("f")))
+    files = data_files(spark, path, partition_col).select(
+        F.col(partition_col).alias("file_partition"), F.col("path").alias("f"))
     rows = (read_partitioned_csv(spark, path, columns, partition_col, empty_as=None)
             .select(F.col("_metadata.file_path").alias("f"))
             .groupBy("f").agg(F.count(F.lit(1)).alias("n")))

@@ -102,15 +102,19 @@ def publish_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_location(spark, "republished")
     rows = jobs.republished(_enriched_stream(spark, tables_dir))
     topic = jobs.as_topic(rows, jobs.ENRICHED_OUT)
-    run_available(topic.writeStream.format("parquet").option("path", f"{root}/topic"), f"{root}/checkpoint")
+    run_available(publish.topic_stream_writer(topic, f"{root}/topic"), f"{root}/checkpoint")
     return _topic_read_back(spark, f"{root}/topic", jobs.ENRICHED_OUT)
 
 
-def run_enrichment(spark: SparkSession, raw_topic: DataFrame, topic_path: str, checkpoint: str) -> None:
-    """Stream a raw topic into an enriched topic with the length profile."""
+def run_enrichment(spark: SparkSession, raw_topic: DataFrame, topic_path: str | None, checkpoint: str,
+                   kafka: dict[str, str] | None = None) -> None:
+    """Stream a raw topic into an enriched topic with the length profile.
+
+    The enriched topic is a landed-file folder, or Kafka when ``kafka``
+    options (servers and topic) are given.
+    """
     rows = jobs.enrich_by_length(raw_topic)
-    run_available(jobs.as_topic(rows, jobs.ENRICHED_OUT).writeStream.format("parquet").option("path", topic_path),
-                  checkpoint)
+    run_available(publish.topic_stream_writer(jobs.as_topic(rows, jobs.ENRICHED_OUT), topic_path, kafka), checkpoint)
 
 
 def enrich_raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,3 +20,17 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
     if error is not None:
         raise error
     return query
+
+
+def start_continuous(writer: DataStreamWriter, checkpoint: str, every: str = "1 minute",
+                     name: str | None = None) -> StreamingQuery:
+    """Start a long-running query that triggers a micro-batch every ``every``.
+
+    The same jobs that tests drain with :func:`run_available` run this way in
+    production; the checkpoint makes a restarted query continue where the last
+    one committed.
+    """
+    writer = writer.option("checkpointLocation", checkpoint).trigger(processingTime=every)
+    if name:
+        writer = writer.queryName(name)
+    return writer.start()

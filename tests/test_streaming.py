@@ -198,3 +198,19 @@ def test_latest_on_stream_equals_batch_top(spark):
                               order, 15)
     assert rows(got, ["rank", "record_id"]) == rows(batch, ["rank", "record_id"])
     assert got.count() == 15
+
+
+def test_continuous_query_processes_new_files(spark):
+    from quillstream.streaming.runner import start_continuous
+    root = fresh_location(spark, "continuous")
+    topic(spark, RAW[:4]).write.parquet(f"{root}/topic")
+    writer = jobs.decoded_raw(file_topic_stream(spark, f"{root}/topic")).writeStream.format("parquet").option(
+        "path", f"{root}/out")
+    query = start_continuous(writer, f"{root}/ck", every="1 second")
+    try:
+        query.processAllAvailable()
+        topic(spark, RAW[4:], start=4).write.mode("append").parquet(f"{root}/topic")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(f"{root}/out").count() == 6

@@ -26,6 +26,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
                                TimestampType)
 
 from ..functions.text import code_points
+from ..functions.times import in_utc
 from . import keyed
 
 STORED_SCHEMA = StructType([
@@ -41,6 +42,11 @@ STORED_SCHEMA = StructType([
 STORED_KEY = ("author_id", "created_at")
 
 
+def utc_day(ts: Column) -> Column:
+    """``yyyy-MM-dd`` of an instant in UTC."""
+    return F.date_format(in_utc(ts), "yyyy-MM-dd")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -90,7 +96,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 class MessageStore:
-    """The stored-message table: ``base`` rows plus appended Parquet files."""
+    """The stored-message table: ``base`` rows plus appended Parquet files.
+
+    Appended rows are partitioned by the UTC date of their ``created_at``
+    (``created_date=yyyy-MM-dd`` folders), so an insert reads back only the
+    dates its own batch spans.
+    """
+
+    DATE = "created_date"
 
     def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None,
                  schema: StructType = STORED_SCHEMA):
@@ -99,8 +112,10 @@ class MessageStore:
         if not path_exists(spark, path):
             spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
-    def appended(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+    def appended(self, with_date: bool = False) -> DataFrame:
+        full = StructType(self.schema.fields + [StructField(self.DATE, StringType())])
+        df = self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+        return df if with_date else df.drop(self.DATE)
 
     def read(self) -> DataFrame:
         """All rows: the base table and every appended file."""
@@ -109,6 +124,15 @@ class MessageStore:
             return added
         return self.base.select(*self.schema.fieldNames()).unionByName(added)
 
+    def _within(self, lo, hi, lo_day: str, hi_day: str) -> DataFrame:
+        """Stored rows whose time lies in ``[lo, hi]``, reading only those dates."""
+        in_span = F.col("created_at").between(F.lit(lo), F.lit(hi))
+        added = (self.appended(with_date=True)
+                 .where(F.col(self.DATE).between(F.lit(lo_day), F.lit(hi_day)) & in_span).drop(self.DATE))
+        if self.base is None:
+            return added
+        return self.base.select(*self.schema.fieldNames()).where(in_span).unionByName(added)
+
     def insert_new(self, candidates: DataFrame, order: Sequence[str], clock: Column | None = None,
                    key: Sequence[str] = STORED_KEY) -> DataFrame:
         """Append candidates whose key is not stored; earliest per key wins.
@@ -117,28 +141,32 @@ class MessageStore:
         and the ``order`` columns.  New rows get their text's code point count,
         a unique id above every stored id and one insert time.
 
-        The new rows are checkpointed to the shared checkpoint folder before
-        they are appended, so a lost executor cannot recompute them against
-        the already-updated table.  Returns the appended rows (with the order
+        Only stored rows inside the batch's time span can share a key with it,
+        so the anti-join reads just those: whole date folders of the appended
+        files are pruned, and the time filter reaches the Parquet scans.  The
+        new rows are checkpointed to the shared checkpoint folder before they
+        are appended, so a lost executor cannot recompute them against the
+        already-updated table.  Returns the appended rows (with the order
         columns), from that checkpoint.
         """
-        current = self.read()
         extra = [c for c in order if c not in key]
         rows = candidates.select(*key, "text", "company", "priority", *extra).checkpoint(eager=True)
-        span = rows.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
-        # Only stored rows inside the batch's time span can share a key with it;
-        # the range filter reaches the Parquet scan, which skips row groups
-        # outside it (appended files are written sorted by time).
-        in_span = F.col("created_at").between(F.lit(span["lo"]), F.lit(span["hi"])) if span["lo"] else F.lit(False)
-        nearby = current.where(in_span)
+        span = rows.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi"),
+                        utc_day(F.min("created_at")).alias("lo_day"),
+                        utc_day(F.max("created_at")).alias("hi_day")).first()
+        if span["lo"] is None:
+            nearby = self.read().where(F.lit(False))
+        else:
+            nearby = self._within(span["lo"], span["hi"], span["lo_day"], span["hi_day"])
         new = keyed.insert_if_absent(nearby, rows, key, order)
         # The id high-water mark is read from the table once; later inserts
         # advance it from their own new rows instead of rescanning the table.
-        base_id = self._next_id if self._next_id is not None else keyed.next_id_base(current)
+        base_id = self._next_id if self._next_id is not None else keyed.next_id_base(self.read())
         out = keyed.stamp(keyed.assign_ids(new, base_id), clock=clock)
         out = out.withColumn("text_length", code_points(F.col("text"))).checkpoint(eager=True)
-        (out.select(*self.schema.fieldNames()).sortWithinPartitions("created_at")
-            .write.mode("append").parquet(self.path))
+        (out.select(*self.schema.fieldNames()).withColumn(self.DATE, utc_day(F.col("created_at")))
+            .hint("rebalance", self.DATE).sortWithinPartitions(self.DATE, "created_at")
+            .write.mode("append").partitionBy(self.DATE).parquet(self.path))
         top = out.agg(F.max("id")).first()[0]
         self._next_id = base_id if top is None else max(base_id, top + 1)
         return out

@@ -41,3 +41,12 @@ def test_report_scans_only_needed_columns(spark, small_tables):
 def test_latest_messages_is_a_top_k_not_a_sort(spark, small_tables):
     text = plan(reporting.latest_messages(spark, small_tables))
     assert "TakeOrderedAndProject" in text
+
+
+def test_command_line_lists_every_job():
+    from quillstream.__main__ import available_jobs
+    jobs = available_jobs()
+    for name in ("company_stats", "export_company_report", "consume_store_archive", "main_dag_end_to_end",
+                 "archive_audit", "bounded_ingest", "author_activity"):
+        assert name in jobs
+    assert "enriched_candidates" not in jobs

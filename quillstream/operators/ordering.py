@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 _LOW_BITS = 33   # monotonically_increasing_id keeps the row index in its lower 33 bits
 
 
@@ -30,9 +32,7 @@ def with_position(df: DataFrame, order: Sequence[str], col: str = "position") ->
     back as a small broadcast table.  The sorted rows are checkpointed first so
     both passes see the same partitioning.
     """
-    spark = df.sparkSession
-    from ..session import checkpoint_root
-    checkpoint_root(spark)
+    checkpoint_root(df.sparkSession)
     sorted_df = (df.orderBy(*order)
                    .withColumn("_pid", F.spark_partition_id())
                    .withColumn("_local", F.monotonically_increasing_id()

@@ -65,26 +65,45 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def _arrow_fs(path: str):
+    from pyarrow import fs as pafs
+    uri = path if "://" in path else "file://" + path.replace("file:", "", 1)
+    arrow_fs, inner = pafs.FileSystem.from_uri(uri)
+    return arrow_fs, inner, len(path) - len(inner) if "://" in path else None
+
+
+def markers_supported(path: str) -> bool:
+    """True when Arrow's file systems can create files under ``path``."""
+    try:
+        _arrow_fs(path)
+        return True
+    except (ImportError, ValueError, OSError):
+        return False
+
+
+def create_markers(paths: list[str]) -> None:
+    """Create empty marker files through Arrow's file systems (any process)."""
+    if not paths:
+        return
+    arrow_fs, _, cut = _arrow_fs(paths[0])
+    for p in paths:
+        target = p[cut:] if cut is not None else p.replace("file:", "", 1)
+        arrow_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
+        arrow_fs.open_output_stream(target).close()
+
+
 def touch_many(spark: SparkSession, paths: list[str]) -> None:
-    """Create empty marker files in bulk.
+    """Create empty marker files in bulk from the driver.
 
     Uses Arrow's native file systems (local, HDFS, S3, GCS) when the path's
     scheme is one they handle, which avoids one JVM round trip per file; the
-    Hadoop file system of the session is the fallback.
+    session's Hadoop file system is the fallback.
     """
     if not paths:
         return
-    try:
-        from pyarrow import fs as pafs
-        arrow_fs, first = pafs.FileSystem.from_uri(paths[0] if "://" in paths[0] else "file://" + paths[0])
-        prefix_len = len(paths[0]) - len(first)
-        for p in paths:
-            target = p[prefix_len:] if "://" in p else p
-            arrow_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
-            arrow_fs.open_output_stream(target).close()
+    if markers_supported(paths[0]):
+        create_markers(paths)
         return
-    except (ImportError, ValueError, OSError):
-        pass
     for p in paths:
         touch(spark, p)
 

@@ -155,7 +155,7 @@ class MessageStore:
         return self.base.select(*self.schema.fieldNames()).where(in_span).unionByName(added)
 
     def insert_new(self, candidates: DataFrame, order: Sequence[str], clock: Column | None = None,
-                   key: Sequence[str] = STORED_KEY) -> DataFrame:
+                   key: Sequence[str] = STORED_KEY, materialized: bool = False) -> DataFrame:
         """Append candidates whose key is not stored; earliest per key wins.
 
         ``candidates`` carry ``author_id, created_at, text, company, priority``
@@ -168,10 +168,13 @@ class MessageStore:
         new rows are checkpointed to the shared checkpoint folder before they
         are appended, so a lost executor cannot recompute them against the
         already-updated table.  Returns the appended rows (with the order
-        columns), from that checkpoint.
+        columns), from that checkpoint.  ``materialized`` says the candidates
+        are already checkpointed, so they are not written again.
         """
         extra = [c for c in order if c not in key]
-        rows = candidates.select(*key, "text", "company", "priority", *extra).checkpoint(eager=True)
+        rows = candidates.select(*key, "text", "company", "priority", *extra)
+        if not materialized:
+            rows = rows.checkpoint(eager=True)
         span = rows.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi"),
                         utc_day(F.min("created_at")).alias("lo_day"),
                         utc_day(F.max("created_at")).alias("hi_day")).first()

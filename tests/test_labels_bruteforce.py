@@ -11,7 +11,7 @@ from quillstream.functions import labels
 
 PIECES = ["broken", "BAD", "Error", "iSSue", "bug", "CRASH", "terrible", "help", "PLEASE", "question", "Support",
           "ba", "d", "hel", "p", " ", "\t", "é", "Kelvin", "broKen", "İssue", "ß", "\U0001F60A",
-          "x", "ok", "badge", "Helpful", " ", ","]
+          "x", "ok", "badge", "Helpful", " ", ",", "\u212a", "BRO\u212aEN", "\u0130SSUE", "bro", "en"]
 
 
 def ascii_lower(text: str) -> str:

@@ -2,8 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+log = logging.getLogger(__name__)
+
+
+def progress_summary(query: StreamingQuery) -> dict:
+    """Batches, input rows and throughput of a query's recent micro-batches."""
+    progress = [p for p in query.recentProgress if p]
+    rows = sum(int(p.get("numInputRows", 0)) for p in progress)
+    seconds = sum(float(p.get("durationMs", {}).get("triggerExecution", 0)) for p in progress) / 1000.0
+    return {"name": query.name, "batches": len(progress), "input_rows": rows,
+            "rows_per_second": rows / seconds if seconds > 0 else None}
+
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
     """Process everything available now, then stop; re-raise a failure.
@@ -19,6 +32,7 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
     error = query.exception()
     if error is not None:
         raise error
+    log.info("stream finished: %s", progress_summary(query))
     return query
 
 

@@ -214,3 +214,15 @@ def test_continuous_query_processes_new_files(spark):
     finally:
         query.stop()
     assert spark.read.parquet(f"{root}/out").count() == 6
+
+
+def test_progress_summary_counts_input_rows(spark):
+    from quillstream.streaming.runner import progress_summary
+    root = fresh_location(spark, "progress")
+    land_in_parts(spark, RAW, f"{root}/topic", parts=3)
+    query = run_available(jobs.decoded_raw(file_topic_stream(spark, f"{root}/topic", max_files_per_trigger=1))
+                          .writeStream.format("parquet").option("path", f"{root}/out"), f"{root}/ck")
+    summary = progress_summary(query)
+    # The null payload is dropped by the filter pushed into the Parquet scan,
+    # so the source reports only the non-null records as input.
+    assert summary["input_rows"] == sum(p is not None for p in RAW) and summary["batches"] >= 3

@@ -178,3 +178,18 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = validate.quarantine(tables.post_export(spark, tables_dir), validate.export_rules())
     return (checked.where(F.col("reject_reason").isNotNull())
                    .groupBy("reject_reason", "source_file").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def late_rows_by_source(spark: SparkSession, tables_dir: str, allowed_seconds: float = 5.0) -> DataFrame:
+    """Raw-topic records later than the watermark allows, per topic partition and arrival hour.
+
+    Shows whether lateness comes from one partition or is spread over all of
+    them; the hour is the start of the UTC hour of the broker time.
+    """
+    df = decode_payload(tables.topic_records(spark, tables_dir), ("created_at",), keep=("feed_partition", "broker_time"))
+    event = event_instant(F.col("created_at"))
+    lateness = (F.unix_micros(F.col("broker_time")) - F.unix_micros(event)) / F.lit(1_000_000.0)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("broker_time")) / 3600) * 3600)
+    return (df.where(lateness > allowed_seconds)
+              .groupBy("feed_partition", hour.alias("hour"))
+              .agg(F.count(F.lit(1)).alias("late_records"), F.max(lateness).alias("max_lateness_seconds")))

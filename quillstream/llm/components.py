@@ -8,40 +8,34 @@ from pyspark.sql import functions as F
 from .materialize import written
 
 
-def _with_smallest(pairs: DataFrame) -> DataFrame:
-    """Add to each pair ``(u, v)`` the smallest ``v`` of its ``u`` as ``m``.
-
-    The minima are written first, so the join reads two plain shuffles and
-    adaptive execution can split a node that has very many links.
-    """
-    smallest = written(pairs.groupBy("u").agg(F.min("v").alias("m")), "component_minima")
-    return pairs.join(smallest, "u")
-
-
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Label every node of ``links`` with the smallest node it can reach.
 
-    Links are rewired towards smaller nodes, alternately from the larger and
-    from the smaller neighbours, until every node points at its component's
-    smallest one; the number of rounds grows with the logarithm of a
-    component's diameter.  Returns ``node, component``; nodes without links to
-    others are absent.
+    Links point from the larger to the smaller node and are rewired until each
+    component is a star around its smallest node.  A node between others hands
+    its larger neighbours on to its smallest one; where no such node is left,
+    a node with several smaller neighbours links those with the smallest of
+    them.  Only the nodes that still have something to pass on are joined with
+    the links, so a node with very many links is not gathered anywhere.
+    Returns ``node, component``; nodes without links to others are absent.
     """
-    def state(table):
-        return tuple(table.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % (1 << 32))).first())
-
     stars = written(links.filter(F.col(a) != F.col(b))
                     .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "component_links")
-    before = state(stars)
-    while before[0]:
-        both = stars.union(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = written(_with_smallest(both).filter("v > u")
-                        .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct(), "component_links")
-        joined = _with_smallest(large)
-        stars = written(joined.select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
-                                      F.col("m").alias("v")).distinct(), "component_links")
-        after = state(stars)
-        if after == before:
-            break
-        before = after
-    return stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    while True:
+        ends = stars.select(F.col("u").alias("node"), F.col("v").alias("smaller")).union(
+            stars.select("v", F.lit(None).cast("long")))
+        ends = ends.groupBy("node").agg(F.min("smaller").alias("least"), F.count("smaller").alias("below"),
+                                        F.count("*").alias("links"))
+        busy = written(ends.filter("below > 1 or (below = 1 and links > 1)"), "component_joints")
+        between = busy.filter("links > below and below > 0").select(F.col("node").alias("v"), "least")
+        if not between.isEmpty():
+            moved = stars.join(between, "v", "left").select("u", F.coalesce("least", "v").alias("v"))
+        else:
+            forks = busy.select(F.col("node").alias("u"), "least")
+            if forks.isEmpty():
+                return stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            aside = F.col("least").isNotNull() & (F.col("v") != F.col("least"))
+            moved = stars.join(forks, "u", "left").select(
+                F.when(aside, F.col("v")).otherwise(F.col("u")).alias("u"),
+                F.when(aside, F.col("least")).otherwise(F.col("v")).alias("v"))
+        stars = written(moved.distinct(), "component_links")

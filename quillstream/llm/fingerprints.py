@@ -100,8 +100,8 @@ def _with_next(docs: DataFrame) -> DataFrame:
                           .filter("doc_id is not null"), ["order"])
     heads = written(heads, "range_heads")
     n = heads.count()
-    lent = heads.select("doc_id", F.pmod(F.col("position") - 2, F.lit(max(n, 1))).alias("at")).join(
-        heads.select((F.col("position") - 1).alias("at"), F.col("range").alias("lent_to")), "at").drop("at")
+    lent = written(heads.select("doc_id", F.pmod(F.col("position") - 2, F.lit(max(n, 1))).alias("at")).join(
+        heads.select((F.col("position") - 1).alias("at"), F.col("range").alias("lent_to")), "at").drop("at"), "lent_heads")
     places = F.filter(F.array(F.struct(F.lit(False).alias("borrowed"), F.col("range").alias("in_range")),
                               F.struct(F.lit(True).alias("borrowed"), F.col("lent_to").alias("in_range"))),
                       lambda p: ~p.borrowed | p.in_range.isNotNull())

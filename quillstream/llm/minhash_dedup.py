@@ -116,7 +116,7 @@ def class_links(classes: DataFrame, docs: DataFrame, width: int, min_percent: in
     keyed = classes.select("rep", "n", F.explode(F.array(*chunk_keys("signature"))).alias("key"))
     shared = written(keyed.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").select("key"), "shared_keys")
     groups = written(keyed.join(shared, "key"), "signature_groups")
-    members = groups.select(F.col("rep").alias("doc_id")).distinct()
+    members = written(groups.select(F.col("rep").alias("doc_id")).distinct(), "grouped_classes")
 
     def pack(batches):
         for batch in batches:

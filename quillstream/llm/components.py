@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +40,18 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
                 F.when(aside, F.col("v")).otherwise(F.col("u")).alias("u"),
                 F.when(aside, F.col("least")).otherwise(F.col("v")).alias("v"))
         stars = written(moved.distinct(), "component_links")
+
+
+def smallest_reachable(linked: np.ndarray, left: np.ndarray, right: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """For each name, the smallest one it reaches over a matrix of links between two sets of rows.
+
+    One link to that name can stand for all links of a row.
+    """
+    root, far = names.copy(), np.iinfo(np.int64).max
+    while linked.any():
+        before = root.copy()
+        root[left] = np.minimum(root[left], np.where(linked, root[right][None, :], far).min(axis=1))
+        root[right] = np.minimum(root[right], np.where(linked, root[left][:, None], far).min(axis=0))
+        if (root == before).all():
+            break
+    return root

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from .components import connected_components, smallest_reachable
 from .materialize import written
 
 #: Pivots named by each vector, and how many of them two vectors must share to be compared.
@@ -93,15 +93,7 @@ def _compare(min_cosine: float):
         links[left] += linked @ weight[right]
         if low != high:
             links[right] += linked.T @ weight[left]
-        # Hand the smallest name along the links until it stops moving: one link to it stands for all of a component.
-        root = rep.copy()
-        far = np.iinfo(np.int64).max
-        while linked.any():
-            before = root.copy()
-            root[left] = np.minimum(root[left], np.where(linked, root[right][None, :], far).min(axis=1))
-            root[right] = np.minimum(root[right], np.where(linked, root[left][:, None], far).min(axis=0))
-            if (root == before).all():
-                break
+        root = smallest_reachable(linked, left, right, rep)
         found = links > 0
         return pd.DataFrame({"rep": rep[found], "links": links[found], "root": root[found]})
     return rows

@@ -10,11 +10,11 @@ chunks and ``e`` errors allowed in each, two signatures that differ in at most
 overrun every chunk.  All links are confirmed on the full sets.
 
 Documents with equal sets are folded into one class first, so exact copies
-cost one row each.  Inside a key's group every class is compared with one
-leader, found links are merged into components, and only pairs that still lie
-in different components are compared further: a group of thousands of near
-copies takes a comparison per member, not per pair, and no link that joins two
-components is lost.
+cost one row each.  Classes that share a key, directly or over others, form a
+candidate group.  Its sets are compared block by block in separate tasks, and
+what leaves a task is one link per class to the smallest one it reaches there,
+never all pairs: a group of thousands of near copies is compared whole, and no
+link is lost.
 """
 
 from __future__ import annotations
@@ -28,14 +28,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from .components import connected_components, smallest_reachable
 from .hashing import run_hashes, text_slices, word_hashes
 from .materialize import written
 
 CHUNKS, CHUNK_SYMBOLS, CHUNK_ERRORS = 6, 4, 1
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
-#: Leader rounds go on while the pairs left between components outnumber the rows of their groups this many times.
-PAIRS_PER_ROW, MOST_LEADER_ROUNDS = 4, 8
+#: Classes of a candidate group that are compared at once with as many others, and cells of a table of their shingles.
+BLOCK, TABLE_CELLS = 256, 1 << 22
 
 _rng = np.random.default_rng(24)
 _FLIPS = _rng.integers(0, 1 << 63, (SYMBOLS, 1), dtype=np.uint64)
@@ -85,72 +85,56 @@ def chunk_keys(signature_col: str) -> list:
     return keys
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose full sets are similar enough."""
-    def rows(batches):
-        for batch in batches:
-            linked = []
-            for one, other in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (one, other))
-                if len(x) > len(y):
-                    x, y = y, x
-                at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                common = int((y[at] == x).sum())
-                linked.append(100 * common >= min_percent * (len(x) + len(y) - common))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    with_sets = (pairs.join(sets.select(F.col("rep").alias("a"), F.col("shingles").alias("set_a")), "a")
-                      .join(sets.select(F.col("rep").alias("b"), F.col("shingles").alias("set_b")), "b"))
-    return with_sets.select("a", "b", "set_a", "set_b").mapInArrow(rows, "a long, b long")
-
-
-def _pairs(grouped: DataFrame, min_percent: int) -> DataFrame:
-    """Distinct pairs of ``rep``/``other`` rows in different components whose set sizes allow the similarity."""
-    sizes_fit = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * min_percent
-    return (grouped.filter((F.col("component") != F.col("other_component")) & sizes_fit)
-                   .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b")).distinct())
-
-
-def class_links(classes: DataFrame, docs: DataFrame, width: int, min_percent: int) -> DataFrame | None:
-    """``node, component`` of the classes that are linked with another one."""
-    keyed = classes.select("rep", "n", F.explode(F.array(*chunk_keys("signature"))).alias("key"))
-    shared = written(keyed.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").select("key"), "shared_keys")
-    groups = written(keyed.join(shared, "key"), "signature_groups")
-    members = written(groups.select(F.col("rep").alias("doc_id")).distinct(), "grouped_classes")
+def _compare(min_percent: int):
+    """Compare the full sets of one block of a candidate group, or of two blocks."""
+    def rows(group: pa.Table) -> pa.Table:
+        low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
+        block, rep = group.column("block").to_numpy(), group.column("rep").to_numpy()
+        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in group.column("shingles")]
+        sizes = np.array([len(s) for s in sets])
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = holders > 1       # the others can't be common to two sets
+        owner, column = np.repeat(np.arange(len(sets)), sizes)[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        common = np.zeros((len(left), len(right)), np.float32)
+        width = max(1, TABLE_CELLS // len(sets))
+        for first in range(0, int(shared.sum()), width):
+            part = slice(*np.searchsorted(column, [first, first + width]))
+            table = np.zeros((len(sets), width), np.float32)
+            table[owner[part], column[part] - first] = 1
+            common += table[left] @ table[right].T
+        linked = 100 * common >= min_percent * (sizes[left][:, None] + sizes[right][None, :] - common)
+        root = smallest_reachable(linked, left, right, rep)
+        return pa.table({"a": rep[root != rep], "b": root[root != rep]})
+    return rows
+
+
+def class_links(classes: DataFrame, docs: DataFrame, width: int, min_percent: int) -> DataFrame:
+    """``node, component`` of the classes that are linked with a smaller one."""
+    keyed = classes.select("rep", F.explode(F.array(*chunk_keys("signature"))).alias("key"))
+    first = written(keyed.groupBy("key").agg(F.min("rep").alias("first"), F.count("*").alias("n")).filter("n > 1")
+                    .select("key", "first"), "shared_keys")
+    groups = connected_components(keyed.join(first, "key"), "rep", "first")
+    groups = groups.union(groups.select("component", "component").distinct()).toDF("rep", "group")
+    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = written(groups.join(blocks, "group"), "candidate_groups")
 
     def pack(batches):
         for batch in batches:
             packed = pa.array([s.tobytes() for s in shingle_sets(batch.column(1), width)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["rep", "shingles"])
-    sets = written(docs.join(members, "doc_id").select("doc_id", "text").mapInArrow(pack, "rep long, shingles binary"),
-                   "shingle_sets")
-
-    links = components = None
-    groups = groups.withColumn("component", F.col("rep"))
-    for turn in range(MOST_LEADER_ROUNDS + 1):
-        within = groups.groupBy("key", "component").agg(F.count("*").alias("size"))
-        spread = (within.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("components"),
-                                            F.sum(F.col("size") * F.col("size")).alias("inside"))
-                        .filter("components > 1"))
-        spread = written(spread, "open_keys")
-        rows, pairs = spread.agg(F.sum("size"), F.sum((F.col("size") * F.col("size") - F.col("inside")) / 2)).first()
-        if not rows:
-            break
-        last = turn == MOST_LEADER_ROUNDS or pairs <= PAIRS_PER_ROW * rows
-        groups = written(groups.join(spread.select("key"), "key"), "open_groups")
-        other = groups.select("key", F.col("rep").alias("other"), F.col("n").alias("other_n"),
-                              F.col("component").alias("other_component"))
-        if not last:
-            leader = F.min_by(F.struct("other", "other_n", "other_component"), F.xxhash64("other", F.lit(turn)))
-            other = written(other.groupBy("key").agg(leader.alias("leader")).select("key", "leader.*"), "group_leaders")
-        found = _confirm(_pairs(groups.join(other, "key"), min_percent), sets, min_percent)
-        links = written(found if links is None else links.union(found), "document_links")
-        components = connected_components(links)
-        if last:
-            break
-        groups = (groups.drop("component").join(components.withColumnRenamed("node", "rep"), "rep", "left")
-                        .withColumn("component", F.coalesce("component", "rep")))
-    return components
+            yield pa.RecordBatch.from_arrays([batch.column(0), packed, batch.column(2), batch.column(3)],
+                                             ["rep", "shingles", "group", "blocks"])
+
+    sets = (docs.join(members, F.col("doc_id") == F.col("rep")).select("doc_id", "text", "group", "blocks")
+                .mapInArrow(pack, "rep long, shingles binary, group long, blocks int"))
+    placed = (sets.withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
+                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                  .select("rep", "shingles", "group", "block", F.least("block", "other").alias("low"),
+                          F.greatest("block", "other").alias("high")))
+    links = placed.groupBy("group", "low", "high").applyInArrow(_compare(min_percent), "a long, b long")
+    return connected_components(links)
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -171,10 +155,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                            F.first("signature").alias("signature")), "shingle_classes")
     components = class_links(classes, docs, shingle_words, min_percent)
     named = signed.select("doc_id", "n_shingles", "set_id").join(classes.select("set_id", "rep"), "set_id", "left")
-    if components is None:
-        named = named.withColumn("component", F.lit(None).cast("long"))
-    else:
-        named = named.join(components.withColumnRenamed("node", "rep"), "rep", "left")
+    named = named.join(components.withColumnRenamed("node", "rep"), "rep", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "rep", "doc_id"))
     return named.select("doc_id", "n_shingles", component.alias("component_id"),
                         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))

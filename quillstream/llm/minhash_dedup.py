@@ -99,7 +99,7 @@ def _compare(min_percent: int):
         order = np.argsort(column, kind="stable")
         owner, column = owner[order], column[order]
         common = np.zeros((len(left), len(right)), np.float32)
-        width = max(1, TABLE_CELLS // len(sets))
+        width = max(1, min(TABLE_CELLS // len(sets), int(shared.sum())))
         for first in range(0, int(shared.sum()), width):
             part = slice(*np.searchsorted(column, [first, first + width]))
             table = np.zeros((len(sets), width), np.float32)

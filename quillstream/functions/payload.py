@@ -35,9 +35,14 @@ def parse_payload(df: DataFrame, fields: Iterable[str], typed: Iterable[str] = (
                   payload: str = "payload") -> DataFrame:
     """Add the parsed struct ``_msg`` and a ``decodable`` flag; keep every row."""
     schema = payload_schema(fields, typed)
-    parsed = F.from_json(F.col(payload), schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    parsed = F.from_json(F.col(payload), schema, {
+        "columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # from_json stops after the first value; as the only item of a list, a payload has to be one value as a whole.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]")))
+    whole = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
     return (df.withColumn(PARSED, parsed)
-              .withColumn("decodable", F.col(PARSED).isNotNull() & F.col(f"{PARSED}.{CORRUPT}").isNull()))
+              .withColumn("decodable", F.col(PARSED).isNotNull() & F.col(f"{PARSED}.{CORRUPT}").isNull() & whole))
 
 
 def decode_payload(df: DataFrame, fields: Iterable[str], typed: Iterable[str] = (),
@@ -79,18 +84,12 @@ def strict_payload(df: DataFrame, fields: Iterable[str], keep: Iterable[str] = (
 def json_falsy(text: Column, json_type: Column) -> Column:
     """True for an absent field or a JSON value that counts as empty.
 
-    Empty means: null, the empty string, ``false``, a zero number, an empty
-    array or an empty object.  Blank strings are not empty.
+    Empty means: null, the empty string, ``false`` or a zero number.  Blank
+    strings, arrays and objects are not empty.
     """
     numeric = json_type.startswith("DECIMAL") | json_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
     return (text.isNull()
             | (json_type == "VOID")
             | ((json_type == "STRING") & (text == ""))
             | ((json_type == "BOOLEAN") & (text == "false"))
-            | (numeric & (text.try_cast("double") == 0))
-            | text.isin("[]", "{}") & ~(json_type == "STRING"))
-
-
-def integer_value(text: Column, json_type: Column) -> Column:
-    """A JSON integer field as int, null if absent, not an integer or too big."""
-    return F.when(json_type == "BIGINT", text.try_cast("int"))
+            | (numeric & (text.try_cast("double") == 0)))

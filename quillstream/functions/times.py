@@ -27,16 +27,16 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 _WEEKDAY_FORM = (
     "^(?i:" + "|".join(WEEKDAYS) + ") (?i:" + "|".join(MONTHS) + ")"
-    " [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"
+    " [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}\\z"
 )
-_PLAIN_FORM = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?|T[0-9]{2}:[0-9]{2}:[0-9]{2})$"
+_PLAIN_FORM = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?|T[0-9]{2}:[0-9]{2}:[0-9]{2})\\z"
 _ISO_FORM = (
     "^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     "(?:[T ]([0-9]{2}:[0-9]{2})(?::([0-9]{2})(?:\\.([0-9]{3}|[0-9]{6}))?)?)?"
-    "(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    "(Z|[+-][0-9]{2}:[0-9]{2})?\\z"
 )
-_EVENT_FORM = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_TYPED_FORM = "^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})(\\.[0-9]{1,9})?$"
+_EVENT_FORM = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
+_TYPED_FORM = "^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})(\\.[0-9]{1,9})?\\z"
 
 _CANONICAL = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 _ISO_PATTERN = "yyyy-MM-dd[['T'][' ']HH:mm[:ss][.SSSSSS]]XXX"
@@ -89,28 +89,53 @@ def parse_typed_time(text: Column) -> Column:
     return F.when(text.rlike(_TYPED_FORM), _canonical(base, millis, F.lit("+00:00")))
 
 
-def in_utc(ts: Column) -> Column:
-    """Shift an instant so that formatting it shows its UTC wall time."""
-    return F.to_utc_timestamp(ts, F.current_timezone())
+_DAY_MICROS = 86_400_000_000
+
+
+def _of_day(ts: Column) -> Column:
+    """Microseconds since midnight UTC."""
+    return F.pmod(F.unix_micros(ts), F.lit(_DAY_MICROS))
+
+
+def _digits(value: Column, width: int = 2) -> Column:
+    return F.lpad(value.cast("long").cast("string"), width, "0")
+
+
+def utc_day(ts: Column) -> Column:
+    """``yyyy-MM-dd`` of an instant in UTC.
+
+    Like all texts here it is worked out from the instant's count of
+    microseconds, because shifted wall times fall into the session zone's
+    clock changes.
+    """
+    days = F.floor(F.unix_micros(ts) / F.lit(_DAY_MICROS).cast("decimal(20,0)")).cast("int")
+    return F.date_from_unix_date(days).cast("string")
+
+
+def utc_clock(ts: Column) -> Column:
+    """``HH:mm:ss`` of an instant in UTC."""
+    seconds = F.floor(_of_day(ts) / 1_000_000)
+    return F.concat_ws(":", _digits(F.floor(seconds / 3600)), _digits(F.floor(seconds / 60) % 60), _digits(seconds % 60))
 
 
 def minute_key(ts: Column) -> Column:
     """Day-first minute label ``dd_MM_yyyy_HH_mm`` of an instant, in UTC."""
-    return F.date_format(in_utc(ts), "dd_MM_yyyy_HH_mm")
+    day, clock = utc_day(ts), utc_clock(ts)
+    return F.when(ts.isNotNull(), F.concat_ws("_", F.substring(day, -2, 2), F.substring(day, -5, 2), F.substring_index(day, "-", 1),
+                                              F.substring(clock, 1, 2), F.substring(clock, 4, 2)))
 
 
 def iso_text(ts: Column) -> Column:
     """ISO text in UTC: six fraction digits only when the time has a fraction."""
-    utc = in_utc(ts)
-    whole = F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.unix_micros(ts) % 1_000_000
-    fraction = F.when(micros != 0, F.concat(F.lit("."), F.date_format(utc, "SSSSSS"))).otherwise(F.lit(""))
-    return F.when(ts.isNotNull(), F.concat(whole, fraction, F.lit("+00:00")))
+    micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
+    fraction = F.when(micros != 0, F.concat(F.lit("."), _digits(micros, 6))).otherwise(F.lit(""))
+    return F.when(ts.isNotNull(), F.concat(utc_day(ts), F.lit("T"), utc_clock(ts), fraction, F.lit("+00:00")))
 
 
 def processing_text(ts: Column) -> Column:
     """Processing time as ``yyyy-MM-dd HH:mm:ss.SSS`` text, in UTC."""
-    return F.date_format(in_utc(ts), "yyyy-MM-dd HH:mm:ss.SSS")
+    millis = F.floor(F.pmod(F.unix_micros(ts), F.lit(1_000_000)) / 1000)
+    return F.when(ts.isNotNull(), F.concat(utc_day(ts), F.lit(" "), utc_clock(ts), F.lit("."), _digits(millis, 3)))
 
 
 def cut_to_millis(ts: Column) -> Column:

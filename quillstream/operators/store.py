@@ -26,7 +26,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
                                TimestampType)
 
 from ..functions.text import code_points
-from ..functions.times import in_utc
+from ..functions.times import utc_day
 from ..session import checkpoint_root
 from . import keyed
 
@@ -43,11 +43,6 @@ STORED_SCHEMA = StructType([
 STORED_KEY = ("author_id", "created_at")
 
 
-def utc_day(ts: Column) -> Column:
-    """``yyyy-MM-dd`` of an instant in UTC."""
-    return F.date_format(in_utc(ts), "yyyy-MM-dd")
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -145,13 +140,20 @@ class MessageStore:
             return added
         return self.base.select(*self.schema.fieldNames()).unionByName(added)
 
-    def _within(self, lo, hi, lo_day: str, hi_day: str) -> DataFrame:
-        """Stored rows whose time lies in ``[lo, hi]``, reading only those dates."""
-        in_span = F.col("created_at").between(F.lit(lo), F.lit(hi))
-        added = (self.appended(with_date=True)
-                 .where(F.col(self.DATE).between(F.lit(lo_day), F.lit(hi_day)) & in_span).drop(self.DATE))
+    def _near(self, rows: DataFrame) -> DataFrame:
+        """Stored rows that may share a key with ``rows``: those of the same UTC dates.
+
+        The dates come to the driver as text and the span as microseconds, so
+        the driver's own time zone plays no part.
+        """
+        span = rows.agg(F.min(F.unix_micros("created_at")).alias("lo"), F.max(F.unix_micros("created_at")).alias("hi"),
+                        F.collect_set(utc_day(F.col("created_at"))).alias("days")).first()
+        if span["lo"] is None:
+            return self.read().where(F.lit(False))
+        added = self.appended(with_date=True).where(F.col(self.DATE).isin(span["days"])).drop(self.DATE)
         if self.base is None:
             return added
+        in_span = F.col("created_at").between(F.timestamp_micros(F.lit(span["lo"])), F.timestamp_micros(F.lit(span["hi"])))
         return self.base.select(*self.schema.fieldNames()).where(in_span).unionByName(added)
 
     def insert_new(self, candidates: DataFrame, order: Sequence[str], clock: Column | None = None,
@@ -162,9 +164,9 @@ class MessageStore:
         and the ``order`` columns.  New rows get their text's code point count,
         a unique id above every stored id and one insert time.
 
-        Only stored rows inside the batch's time span can share a key with it,
-        so the anti-join reads just those: whole date folders of the appended
-        files are pruned, and the time filter reaches the Parquet scans.  The
+        Only stored rows of the batch's own dates can share a key with it, so
+        the anti-join reads just those date folders of the appended files,
+        however far apart they lie, and the base table's time span.  The
         new rows are checkpointed to the shared checkpoint folder before they
         are appended, so a lost executor cannot recompute them against the
         already-updated table.  Returns the appended rows (with the order
@@ -175,14 +177,7 @@ class MessageStore:
         rows = candidates.select(*key, "text", "company", "priority", *extra)
         if not materialized:
             rows = rows.checkpoint(eager=True)
-        span = rows.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi"),
-                        utc_day(F.min("created_at")).alias("lo_day"),
-                        utc_day(F.max("created_at")).alias("hi_day")).first()
-        if span["lo"] is None:
-            nearby = self.read().where(F.lit(False))
-        else:
-            nearby = self._within(span["lo"], span["hi"], span["lo_day"], span["hi_day"])
-        new = keyed.insert_if_absent(nearby, rows, key, order)
+        new = keyed.insert_if_absent(self._near(rows), rows, key, order)
         # The id high-water mark is read from the table once; later inserts
         # advance it from their own new rows instead of rescanning the table.
         base_id = self._next_id if self._next_id is not None else keyed.next_id_base(self.read())
@@ -248,7 +243,9 @@ class BucketedTable:
         """
         latest = self._bucketed(keyed.last_per_key(incoming, self.key, order).select(*columns))
         if not self.exists():
-            self._write(latest, "overwrite")
+            # Without rows there is no file to read a schema from; the table begins with its first row.
+            if not latest.isEmpty():
+                self._write(latest, "overwrite")
             return
         touched = [r[0] for r in latest.select("bucket").distinct().collect()]
         if not touched:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -64,15 +65,17 @@ class PublishStatus:
     error: str | None = None
 
 
-def load_and_publish(spark: SparkSession, export: DataFrame, topic_path: str,
+def load_and_publish(spark: SparkSession, export: DataFrame | Callable[[], DataFrame], topic_path: str,
                      profile: str | None = "keyword") -> PublishStatus:
     """Validate, label and publish the export in one pass; report a status.
 
     Published and skipped counts (per first failed rule) are gathered with an
     ``Observation`` on the same pass that writes the messages.  A read error
-    gives an error status instead of a successful run with zero rows.
+    gives an error status instead of a successful run with zero rows; pass a
+    function that opens the export to have a missing input reported so too.
     """
     try:
+        export = export() if callable(export) else export
         checked = validate.quarantine(export, validate.export_rules())
         reasons = ("author_missing", "bad_time", "text_empty", "text_too_long")
         obs = Observation("load_and_publish")
@@ -91,7 +94,7 @@ def load_and_publish(spark: SparkSession, export: DataFrame, topic_path: str,
 def load_and_publish_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The export validated, keyword-labelled and published, decoded back."""
     topic = fresh_location(spark, "loaded_topic")
-    status = load_and_publish(spark, tables.post_export(spark, tables_dir), topic)
+    status = load_and_publish(spark, lambda: tables.post_export(spark, tables_dir), topic)
     if not status.success:
         raise RuntimeError(f"load and publish failed: {status.error}")
     return read_topic_messages(spark, topic, VALIDATED_MESSAGE).withColumn("text_length", F.col("text_length").cast("int"))

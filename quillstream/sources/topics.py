@@ -24,25 +24,24 @@ TOPIC_SCHEMA = StructType([
 ])
 
 
-def file_topic_stream(spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None,
-                      file_name: str | None = None) -> DataFrame:
+def file_topic_stream(spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a topic landed as Parquet files under ``path``.
 
-    ``file_name`` restricts the stream to files of that name (useful when one
-    folder holds several tables); ``max_files_per_trigger`` caps how much one
-    micro-batch reads.
+    ``max_files_per_trigger`` caps how much one micro-batch reads.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
 
 
 def table_topic_stream(spark: SparkSession, tables_dir: str, name: str, **kw) -> DataFrame:
-    """Stream the landed topic table ``<tables_dir>/<name>.parquet``."""
-    return file_topic_stream(spark, tables_dir, file_name=f"{name}.parquet", **kw)
+    """Stream the landed topic table ``<tables_dir>/<name>.parquet``, a file or a folder of part files.
+
+    The last letter is written as a pattern: a stream lists what a pattern
+    matches, file or folder, where a plain path has to be a folder.
+    """
+    return file_topic_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parque[t]", **kw)
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,

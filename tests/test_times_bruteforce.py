@@ -84,3 +84,21 @@ def test_source_time_matches_python(spark):
 def test_iso_time_matches_python(spark):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert parse_all(spark, iso_cases(), times.parse_iso_time) == []
+
+
+def test_texts_stay_in_utc_through_a_clock_change(spark):
+    # 02:30 UTC on 4 October 2026 is a wall time that Sydney's clocks skip.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+    try:
+        ts = F.timestamp_micros(F.lit(1_791_081_000_000_000))
+        row = spark.range(1).select(times.minute_key(ts).alias("minute"), times.iso_text(ts).alias("iso")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row.minute, row.iso) == ("04_10_2026_02_30", "2026-10-04T02:30:00+00:00")
+
+
+def test_a_final_line_end_is_not_part_of_a_time(spark):
+    text = F.lit("2026-10-01 12:00:00\n")
+    row = spark.range(1).select(times.parse_source_time(text), times.parse_event_time(text), times.parse_typed_time(text)).first()
+    assert tuple(row) == (None, None, None)

@@ -27,6 +27,8 @@ LABELLERS = (("words that are not plain", 0.35, 0.10), ("words beyond 50 a sente
              ("words that repeat the one before", 0.15, 0))
 #: Belief in a labeller before any votes: as if it had been right and wrong on so many of a thousand documents.
 RIGHT, WRONG = 900, 100
+#: Share of good documents before any votes.  It is not learned: a common class would swallow the rare one.
+GOOD_SHARE = 0.7
 #: Bytes of neutral text that every document is thought to have besides its own, so that short ones aren't judged by a few signs.
 NEUTRAL_BYTES = 100
 BUCKETS = 2048
@@ -95,16 +97,15 @@ def pattern_posteriors(counts: np.ndarray, labellers: int, rounds: int = 200) ->
     patterns = np.arange(3 ** labellers)
     given = patterns[:, None] // 3 ** np.arange(labellers) % 3 - 1
     belief = np.array([RIGHT, WRONG]) / 1000 * max(counts.sum(), 1)
-    accuracy, share = np.full(labellers, RIGHT / (RIGHT + WRONG)), 0.5
+    accuracy = np.full(labellers, RIGHT / (RIGHT + WRONG))
     good = np.zeros(len(patterns))
     for _ in range(rounds):
-        log_odds = np.log(share / (1 - share)) + given @ np.log(accuracy / (1 - accuracy))
+        log_odds = np.log(GOOD_SHARE / (1 - GOOD_SHARE)) + given @ np.log(accuracy / (1 - accuracy))
         before, good = good, 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
         if np.abs(good - before).max() < 1e-6:
             break
         right = (counts * good) @ (given > 0) + (counts * (1 - good)) @ (given < 0)
         accuracy = (right + belief[0]) / (counts @ (given != 0) + belief.sum())
-        share = ((counts * good).sum() + 1) / (counts.sum() + 2)
     return good
 
 
@@ -180,7 +181,9 @@ def train_quality(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     if not len(sample):
         return QualityModel(posteriors, np.zeros(BUCKETS), 0.0)
     shares = np.frombuffer(b"".join(sample.shares), np.float32).reshape(-1, BUCKETS)
-    return QualityModel(posteriors, *_fit_scorer(shares, posteriors[sample.pattern.to_numpy()].astype(np.float32)))
+    weights, bias = _fit_scorer(shares, posteriors[sample.pattern.to_numpy()].astype(np.float32))
+    # The fit weighs both classes the same; texts too short to tell get the share of good ones back.
+    return QualityModel(posteriors, weights, bias + float(np.log(GOOD_SHARE / (1 - GOOD_SHARE))))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -48,17 +48,21 @@ def _canonical(date_time: Column, fraction: Column, offset: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(_CANONICAL))
 
 
+def parse_weekday_time(text: Column) -> Column:
+    """Instant of a ``EEE MMM dd HH:mm:ss Z yyyy`` text, else null."""
+    return F.when(text.rlike(_WEEKDAY_FORM),
+                  F.try_to_timestamp(F.substring(text, 5, 1 << 20), F.lit("MMM dd HH:mm:ss Z yyyy")))
+
+
 def parse_source_time(text: Column) -> Column:
     """Instant of an export time text, or null if no accepted form matches."""
-    weekday = F.try_to_timestamp(F.substring(text, 5, 1 << 20), F.lit("MMM dd HH:mm:ss Z yyyy"))
     plain_text = F.regexp_replace(text, "T", " ")
     plain = _canonical(
         F.substring(plain_text, 1, 19),
         F.nullif(F.substring(plain_text, 21, 6), F.lit("")),
         F.lit("+00:00"),
     )
-    return (F.when(text.rlike(_WEEKDAY_FORM), weekday)
-             .when(text.rlike(_PLAIN_FORM), plain))
+    return F.when(text.rlike(_PLAIN_FORM), plain).otherwise(parse_weekday_time(text))
 
 
 def parse_iso_time(text: Column) -> Column:

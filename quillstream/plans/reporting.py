@@ -87,12 +87,16 @@ def dedupe_export_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_company_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Company report of the validated, keyword-labelled, de-duplicated export."""
-    firsts = first_export_rows(tables.post_export(spark, tables_dir))
-    labelled = firsts.select(labels.company_by_account(F.col("author_id")).alias("company"),
-                             labels.priority_keyword(F.col("text")).alias("priority"),
-                             code_points(F.col("text")).alias("text_length"))
-    return reports.company_stats(labelled)
+    """Company report of the validated, keyword-labelled, de-duplicated export.
+
+    Labels and lengths are worked out before the first row of each key is
+    chosen, so that no text goes through the shuffle.
+    """
+    valid = validated_export(tables.post_export(spark, tables_dir))
+    measured = valid.select("author_id", "instant", labels.priority_keyword(F.col("text")).alias("priority"),
+                            code_points(F.col("text")).alias("text_length"), *FILE_ORDER)
+    firsts = keyed.first_per_key(measured, ["author_id", "instant"], FILE_ORDER)
+    return reports.company_stats(firsts.withColumn("company", labels.company_by_account(F.col("author_id"))))
 
 
 def consumer_outcomes(records: DataFrame, stored: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components, smallest_reachable
 from .hashing import run_hashes, text_slices, word_hashes
-from .materialize import written
+from .materialize import prefiltered_joins, written
 
 CHUNKS, CHUNK_SYMBOLS, CHUNK_ERRORS = 6, 4, 1
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
@@ -127,13 +127,16 @@ def class_links(classes: DataFrame, docs: DataFrame, width: int, min_percent: in
             yield pa.RecordBatch.from_arrays([batch.column(0), packed, batch.column(2), batch.column(3)],
                                              ["rep", "shingles", "group", "blocks"])
 
-    sets = (docs.join(members, F.col("doc_id") == F.col("rep")).select("doc_id", "text", "group", "blocks")
+    # Spark builds a Bloom filter only from a side that has a filter of its own.
+    sets = (docs.join(members.filter("blocks > 0"), F.col("doc_id") == F.col("rep")).select("doc_id", "text", "group", "blocks")
                 .mapInArrow(pack, "rep long, shingles binary, group long, blocks int"))
     placed = (sets.withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
                   .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                   .select("rep", "shingles", "group", "block", F.least("block", "other").alias("low"),
                           F.greatest("block", "other").alias("high")))
     links = placed.groupBy("group", "low", "high").applyInArrow(_compare(min_percent), "a long, b long")
+    with prefiltered_joins(docs.sparkSession):
+        links = written(links, "class_links")
     return connected_components(links)
 
 

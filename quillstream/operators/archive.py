@@ -25,17 +25,23 @@ CSV_WRITE_OPTIONS = WRITE_OPTIONS
 CSV_READ_OPTIONS = READ_OPTIONS
 
 
-def write_partitioned_csv(df: DataFrame, path: str, partition_col: str, mode: str = "append") -> None:
+def write_partitioned_csv(df: DataFrame, path: str, partition_col: str, batch_id: int | None = None) -> None:
     """Write CSV folders partitioned by ``partition_col``, one header per file.
 
     Rows are rebalanced by the partition key first: adaptive execution groups
     small keys so that a folder gets few files, and splits a key that holds a
     large share of the rows (a whole micro-batch shares one processing minute)
     across several writer tasks instead of one.
+
+    Rows are appended.  A micro-batch's rows lie in folders ``batch=<id>``
+    below the partitions instead, which writing the same batch again replaces.
     """
-    (df.hint("rebalance", partition_col)
-       .write.mode(mode).options(**CSV_WRITE_OPTIONS)
-       .partitionBy(partition_col).csv(path))
+    rows = df.hint("rebalance", partition_col)
+    if batch_id is None:
+        rows.write.mode("append").options(**CSV_WRITE_OPTIONS).partitionBy(partition_col).csv(path)
+        return
+    (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .options(**CSV_WRITE_OPTIONS).partitionBy(partition_col, "batch").csv(path))
 
 
 def read_partitioned_csv(spark: SparkSession, path: str, columns: Sequence[str], partition_col: str,

@@ -157,7 +157,8 @@ class MessageStore:
         return self.base.select(*self.schema.fieldNames()).where(in_span).unionByName(added)
 
     def insert_new(self, candidates: DataFrame, order: Sequence[str], clock: Column | None = None,
-                   key: Sequence[str] = STORED_KEY, materialized: bool = False) -> DataFrame:
+                   key: Sequence[str] = STORED_KEY, materialized: bool = False,
+                   replayed: bool = False) -> DataFrame:
         """Append candidates whose key is not stored; earliest per key wins.
 
         ``candidates`` carry ``author_id, created_at, text, company, priority``
@@ -172,23 +173,33 @@ class MessageStore:
         already-updated table.  Returns the appended rows (with the order
         columns), from that checkpoint.  ``materialized`` says the candidates
         are already checkpointed, so they are not written again.
+
+        ``replayed`` says that an earlier attempt with the same ``clock`` may
+        have stored some of the rows.  Those are recognised by that time: they
+        are returned as well, but not appended again.
         """
         extra = [c for c in order if c not in key]
         rows = candidates.select(*key, "text", "company", "priority", *extra)
         if not materialized:
             rows = rows.checkpoint(eager=True)
-        new = keyed.insert_if_absent(self._near(rows), rows, key, order)
+        near = self._near(rows)
+        own = F.coalesce(F.col("processed_at") == clock, F.lit(False)) if replayed else F.lit(False)
+        new = keyed.insert_if_absent(near.where(~own), rows, key, order)
+        if replayed:
+            mine = near.where(own).select(*key, F.lit(True).alias("_held"))
+            new = new.join(mine, list(key), "left")
         # The id high-water mark is read from the table once; later inserts
         # advance it from their own new rows instead of rescanning the table.
         base_id = self._next_id if self._next_id is not None else keyed.next_id_base(self.read())
         out = keyed.stamp(keyed.assign_ids(new, base_id), clock=clock)
         out = out.withColumn("text_length", code_points(F.col("text"))).checkpoint(eager=True)
-        (out.select(*self.schema.fieldNames()).withColumn(self.DATE, utc_day(F.col("created_at")))
+        missing = out.where(F.col("_held").isNull()) if replayed else out
+        (missing.select(*self.schema.fieldNames()).withColumn(self.DATE, utc_day(F.col("created_at")))
             .hint("rebalance", self.DATE).sortWithinPartitions(self.DATE, "created_at")
             .write.mode("append").partitionBy(self.DATE).parquet(self.path))
         top = out.agg(F.max("id")).first()[0]
         self._next_id = base_id if top is None else max(base_id, top + 1)
-        return out
+        return out.drop("_held")
 
 
 class BucketedTable:

@@ -78,7 +78,7 @@ def console_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_location(spark, "console")
     stream = jobs.decoded_raw(_raw_stream(spark, tables_dir), keep=()).select("author_id", "created_at", "text")
     run_available(stream.writeStream.foreachBatch(partial(_print_and_keep, f"{root}/out")), f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out")
+    return spark.read.parquet(f"{root}/out").drop("batch")
 
 
 def tag_preview_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def tag_preview_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_location(spark, "tag_preview")
     stream = jobs.tagged_preview(_raw_stream(spark, tables_dir))
     run_available(stream.writeStream.foreachBatch(partial(_print_and_keep, f"{root}/out")), f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out")
+    return spark.read.parquet(f"{root}/out").drop("batch")
 
 
 def _topic_read_back(spark: SparkSession, path: str, fields, int_fields=("text_length",)) -> DataFrame:
@@ -249,7 +249,7 @@ def store_then_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     def write(batch: DataFrame, batch_id: int) -> None:
         delivery.store_then_archive_batch(batch, batch_id, store, f"{root}/archive", f"{root}/outcomes")
     run_available(_enriched_stream(spark, tables_dir).writeStream.foreachBatch(write), f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/outcomes")
+    return spark.read.parquet(f"{root}/outcomes").drop("batch")
 
 
 def consume_payloads(spark: SparkSession, topic: DataFrame, out_path: str, checkpoint: str) -> None:

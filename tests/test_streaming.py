@@ -226,3 +226,29 @@ def test_progress_summary_counts_input_rows(spark):
     # The null payload is dropped by the filter pushed into the Parquet scan,
     # so the source reports only the non-null records as input.
     assert summary["input_rows"] == sum(p is not None for p in RAW) and summary["batches"] >= 3
+
+
+@pytest.mark.parametrize("stopped_at", ["append_once", "write_processing_archive", "after"])
+def test_interrupted_store_then_archive_batch_is_completed(spark, monkeypatch, stopped_at):
+    from quillstream.plans import archives
+    root = fresh_location(spark, "interrupted")
+    store = MessageStore(spark, f"{root}/store")
+    batch = topic(spark, ENRICHED)
+
+    def deliver():
+        delivery.store_then_archive_batch(batch, 0, store, f"{root}/archive", f"{root}/outcomes")
+
+    def stop(*args):
+        raise InterruptedError
+
+    if stopped_at == "after":
+        deliver()
+    else:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(archives if stopped_at.startswith("write") else delivery, stopped_at, stop)
+            deliver()
+    stored = store.read().count()
+    deliver()
+    outcomes = spark.read.parquet(f"{root}/outcomes")
+    assert stored > 0 and store.read().count() == stored == outcomes.where("stored").count()
+    assert archives.read_processing_archive(spark, f"{root}/archive").count() == outcomes.where("archived").count()

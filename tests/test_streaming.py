@@ -128,6 +128,7 @@ def test_consume_batch_replay_is_idempotent(spark):
     batch = topic(spark, ENRICHED + ["{oops", msg(author_id="d", created_at="2026-10-01 12:00:03", text="   ")])
     stats = delivery.consume_batch(batch, 0, store, f"{root}/archive", f"{root}/quarantine")
     assert stats["records"] == 7 and stats["accepted"] == 2 and stats["stored"] == 1
+    assert stats["rejected"] == 4 and stats["failed"] == 1
     delivery.consume_batch(batch, 0, store, f"{root}/archive", f"{root}/quarantine")
     assert store.read().count() == 1
     archived = spark.read.option("header", True).option("multiLine", True).csv(f"{root}/archive")

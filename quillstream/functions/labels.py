@@ -112,8 +112,3 @@ def priority_for(profile: profiles.Profile, text: Column) -> Column:
     if rule == "like":
         return priority_like(text)
     return priority_keyword(text)
-
-
-def label_allowed(label: Column, allowed: Iterable[str]) -> Column:
-    """True when a label is null or exactly one of the allowed values."""
-    return label.isNull() | label.isin(list(allowed))

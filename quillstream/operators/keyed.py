@@ -47,17 +47,6 @@ def insert_if_absent(existing: DataFrame, incoming: DataFrame, keys: Sequence[st
     return absent_rows(first_per_key(incoming, keys, order), existing, keys)
 
 
-def upsert(existing: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The table after an upsert: per key the latest incoming row replaces the old one.
-
-    Keys no incoming row carries keep their row.  Applying the same batch twice
-    gives the same table.
-    """
-    latest = last_per_key(incoming, keys, order)
-    kept = existing.join(latest.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(latest.select(*existing.columns))
-
-
 def next_id_base(existing: DataFrame, id_col: str = "id") -> int:
     """One past the largest existing id (1 for an empty table).
 

@@ -23,23 +23,30 @@ def top_rows(df: DataFrame, order: Sequence, n: int, rank_col: str = "rank") ->
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def with_position(df: DataFrame, order: Sequence[str], col: str = "position") -> DataFrame:
-    """Number every row 1..N along ``order`` without one-task windows.
+def numbered(df: DataFrame, first: int = 1, col: str = "position") -> DataFrame:
+    """Number the rows from ``first`` on without gaps, in their present order.
 
-    The rows are range-partitioned and sorted (a balanced shuffle even when
-    one file holds most rows), each partition's row count is computed, and the
-    running offsets of the partitions (one number per partition) are joined
-    back as a small broadcast table.  The sorted rows are checkpointed first so
-    both passes see the same partitioning.
+    Each partition's row count is computed, and the running offsets of the
+    partitions (one number per partition) are joined back as a small broadcast
+    table.  The rows are checkpointed first so both passes see the same
+    partitions, also after an executor is lost.
     """
     checkpoint_root(df.sparkSession)
-    sorted_df = (df.orderBy(*order)
-                   .withColumn("_pid", F.spark_partition_id())
-                   .withColumn("_local", F.monotonically_increasing_id()
-                               - F.shiftleft(F.spark_partition_id().cast("long"), _LOW_BITS))
-                   .checkpoint(eager=True))
-    counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    placed = (df.withColumn("_pid", F.spark_partition_id())
+                .withColumn("_local", F.monotonically_increasing_id()
+                            - F.shiftleft(F.spark_partition_id().cast("long"), _LOW_BITS))
+                .checkpoint(eager=True))
+    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
-    return (sorted_df.join(F.broadcast(offsets), "_pid")
-                     .withColumn(col, F.col("_offset") + F.col("_local") + 1)
-                     .drop("_pid", "_local", "_offset"))
+    return (placed.join(F.broadcast(offsets), "_pid")
+                  .withColumn(col, F.col("_offset") + F.col("_local") + F.lit(first))
+                  .drop("_pid", "_local", "_offset"))
+
+
+def with_position(df: DataFrame, order: Sequence[str], col: str = "position") -> DataFrame:
+    """Number every row 1..N along ``order`` without one-task windows.
+
+    The rows are range-partitioned and sorted, a balanced shuffle even when
+    one file holds most rows, and then numbered partition by partition.
+    """
+    return numbered(df.orderBy(*order), 1, col)

@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import code_points
 
 REPORT_COLUMNS = ("company", "total_tweets", "avg_length", "high_priority_count")
 
@@ -82,8 +81,3 @@ def lateness_profile(df: DataFrame, event_time: str = "event_time", arrival: str
     return (df.select(bucket.alias("bucket"), lateness.alias("lateness"))
               .groupBy("bucket")
               .agg(F.count(F.lit(1)).alias("records"), F.max("lateness").alias("max_lateness_seconds")))
-
-
-def message_length(df: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``text_length`` as the text's code points."""
-    return df.withColumn("text_length", code_points(F.col(text)))

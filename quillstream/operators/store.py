@@ -5,11 +5,10 @@ Parquet files appended by inserts.  Rows never change once written, so an
 insert only has to append the rows whose key is absent; a replayed insert
 finds every key present and appends nothing, which makes it idempotent.
 
-``BucketedTable`` holds a keyed table that upserts rewrite (last write
-wins).  Rows live in hash buckets of the key (``bucket=<n>`` folders); an
-upsert reads only the buckets its incoming keys fall in, merges, and
-overwrites just those buckets.  Applying the same batch again gives the same
-table, so a replayed micro-batch is harmless.
+``UpsertTable`` holds a keyed table that upserts change (last write wins).
+Each upsert appends its rows as one new version; readers lay the versions over
+the table, and every so often they are merged into a new whole table.  Nothing
+is rewritten in place, so an upsert that stops midway leaves the table as it was.
 
 ``VersionedTable`` holds a small table (a report) rewritten whole: each write
 is a complete version in its own folder named by a micro-batch id, and
@@ -28,7 +27,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 from ..functions.text import code_points
 from ..functions.times import utc_day
 from ..session import checkpoint_root
-from . import keyed
+from . import keyed, ordering
 
 STORED_SCHEMA = StructType([
     StructField("id", LongType()),
@@ -163,7 +162,7 @@ class MessageStore:
 
         ``candidates`` carry ``author_id, created_at, text, company, priority``
         and the ``order`` columns.  New rows get their text's code point count,
-        a unique id above every stored id and one insert time.
+        the next free ids and one insert time.
 
         Only stored rows of the batch's own dates can share a key with it, so
         the anti-join reads just those date folders of the appended files,
@@ -191,8 +190,8 @@ class MessageStore:
         # The id high-water mark is read from the table once; later inserts
         # advance it from their own new rows instead of rescanning the table.
         base_id = self._next_id if self._next_id is not None else keyed.next_id_base(self.read())
-        out = keyed.stamp(keyed.assign_ids(new, base_id), clock=clock)
-        out = out.withColumn("text_length", code_points(F.col("text"))).checkpoint(eager=True)
+        new = keyed.stamp(new, clock=clock).withColumn("text_length", code_points(F.col("text")))
+        out = ordering.numbered(new, base_id, "id")
         missing = out.where(F.col("_held").isNull()) if replayed else out
         (missing.select(*self.schema.fieldNames()).withColumn(self.DATE, utc_day(F.col("created_at")))
             .hint("rebalance", self.DATE).sortWithinPartitions(self.DATE, "created_at")
@@ -202,92 +201,85 @@ class MessageStore:
         return out.drop("_held")
 
 
-class BucketedTable:
-    """A keyed table in hash buckets; upserts rewrite only touched buckets.
+class VersionedTable:
+    """A table kept as whole versions ``<root>/v=<n>`` (see module notes)."""
 
-    Without an explicit ``buckets`` the count follows the first table's size
-    on disk (about ``bucket_bytes`` per bucket, between 8 and 65,536) and is
-    recorded beside the data, so every later upsert hashes keys the same way.
-    """
+    DONE = "_SUCCESS"
 
-    MARKER = "_buckets_"
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
+        self.spark, self.root, self.base = spark, root.rstrip("/"), base
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int | None = None,
-                 base: DataFrame | None = None, bucket_bytes: int = 128 << 20):
-        self.spark, self.path, self.key = spark, path.rstrip("/"), list(key)
-        checkpoint_root(spark)
-        recorded = [int(n[len(self.MARKER):]) for n in list_names(spark, self.path) if n.startswith(self.MARKER)]
-        if recorded:
-            self.buckets = recorded[0]
-        elif buckets is not None:
-            self.buckets = buckets
-        else:
-            size = base._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() if base is not None else 0
-            self.buckets = int(min(max(int(str(size)) // bucket_bytes + 1, 8), 1 << 16))
-        if base is not None and not self.exists():
-            self._write(self._bucketed(base), "overwrite")
-
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)))
-
-    def _write(self, df: DataFrame, mode: str) -> None:
-        # Rebalance by bucket: few files per bucket, and adaptive execution
-        # splits a large bucket over several writer tasks.
-        (df.hint("rebalance", "bucket").write.mode(mode).option("partitionOverwriteMode", "dynamic")
-           .partitionBy("bucket").parquet(self.path))
-        touch(self.spark, f"{self.path}/{self.MARKER}{self.buckets}")
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.path}/{self.MARKER}{self.buckets}")
+    def path(self, version: int) -> str:
+        return f"{self.root}/v={version}"
 
-    def read(self) -> DataFrame | None:
-        if not self.exists():
-            return None
-        return self.spark.read.parquet(self.path).drop("bucket")
+    def begun(self) -> list[int]:
+        """Every version that was begun, newest first."""
+        return sorted((int(n[2:]) for n in list_names(self.spark, self.root) if n.startswith("v=")), reverse=True)
 
-    def upsert(self, incoming: DataFrame, order: Sequence[str], columns: Sequence[str]) -> None:
-        """Per key keep the latest incoming row (by ``order``) over the stored one.
+    def finished(self, version: int) -> bool:
+        return path_exists(self.spark, f"{self.path(version)}/{self.DONE}")
 
-        Touched buckets (at most ``buckets`` numbers) come back to the driver to
-        prune the read to those folders; the merged buckets are checkpointed so
-        the overwrite no longer reads the folders it replaces.
-        """
-        latest = self._bucketed(keyed.last_per_key(incoming, self.key, order).select(*columns))
-        if not self.exists():
-            # Without rows there is no file to read a schema from; the table begins with its first row.
-            if not latest.isEmpty():
-                self._write(latest, "overwrite")
-            return
-        touched = [r[0] for r in latest.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        current = self.spark.read.parquet(self.path).where(F.col("bucket").isin(touched))
-        kept = current.join(latest.select(*self.key), self.key, "left_anti")
-        merged = kept.select(*columns, "bucket").unionByName(latest.select(*columns, "bucket")).checkpoint(eager=True)
-        self._write(merged, "overwrite")
+    def versions(self, above: int = -1) -> list[int]:
+        """The finished versions above a number, oldest first."""
+        return sorted(v for v in self.begun() if v > above and self.finished(v))
 
+    def latest(self, before: int | None = None) -> int | None:
+        """The newest finished version (below ``before`` if given)."""
+        return next((v for v in self.begun() if (before is None or v < before) and self.finished(v)), None)
 
-class VersionedTable:
-    """A table rewritten as whole versions ``<root>/v=<n>`` (see module notes)."""
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The rows of the newest finished version (below ``before`` if given), else the base."""
+        version = self.latest(before)
+        return self.base if version is None else self.spark.read.parquet(self.path(version))
 
-    DONE = "_SUCCESS"
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.path(version))
 
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
-        self.spark, self.root, self.base = spark, root.rstrip("/"), base
+    def append(self, df: DataFrame) -> int:
+        """Write ``df`` as a version above all others, unfinished ones included; returns its number."""
+        version = next(iter(self.begun()), -1) + 1
+        df.write.parquet(self.path(version))
+        return version
 
-    def versions(self) -> list[int]:
-        done = []
-        for name in list_names(self.spark, self.root):
-            if name.startswith("v=") and path_exists(self.spark, f"{self.root}/{name}/{self.DONE}"):
-                done.append(int(name[2:]))
-        return sorted(done)
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The latest finished version (below ``before`` if given), else the base."""
-        versions = [v for v in self.versions() if before is None or v < before]
-        if versions:
-            return self.spark.read.parquet(f"{self.root}/v={versions[-1]}")
-        return self.base
+class UpsertTable:
+    """A keyed table under upserts, last write winning (see module notes).
 
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+    ``<path>/changes`` holds the rows of each upsert and ``<path>/merged`` the
+    whole table as of an upsert, named by that upsert's number.  ``base`` holds
+    the rows before the first upsert and is never written to.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], base: DataFrame | None = None,
+                 merge_after: int = 16):
+        self.spark, self.key, self.base, self.merge_after = spark, list(key), base, merge_after
+        self.changes = VersionedTable(spark, f"{path.rstrip('/')}/changes")
+        self.merged = VersionedTable(spark, f"{path.rstrip('/')}/merged", base=base)
+
+    def pending(self) -> list[int]:
+        """The upserts since the last merge."""
+        merged = self.merged.latest()
+        return self.changes.versions(above=-1 if merged is None else merged)
+
+    def read(self) -> DataFrame | None:
+        """The table with all finished upserts; None before anything was written."""
+        table, pending = self.merged.read(), self.pending()
+        if not pending:
+            return table
+        changes = (self.spark.read.option("basePath", self.changes.root)
+                       .parquet(*[self.changes.path(v) for v in pending]))
+        latest = keyed.last_per_key(changes, self.key, ["v"]).select(*[c for c in changes.columns if c != "v"])
+        if table is None:
+            return latest
+        kept = table.join(latest.select(*self.key), self.key, "left_anti")
+        return kept.select(*latest.columns).unionByName(latest)
+
+    def upsert(self, incoming: DataFrame, order: Sequence[str], columns: Sequence[str]) -> None:
+        """Per key put the latest incoming row (by ``order``) over the stored one.
+
+        Only the incoming rows are read and written.  Every ``merge_after``
+        upserts the table is merged into a new whole version.
+        """
+        version = self.changes.append(keyed.last_per_key(incoming, self.key, order).select(*columns))
+        if len(self.pending()) >= self.merge_after:
+            self.merged.write(self.read(), version)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from ..functions import labels, times
 from ..functions.text import code_points
-from ..operators import publish, validate
+from ..operators import publish
 from ..session import fresh_location
 from ..sources import tables
-from .reporting import validated_export
+from .reporting import checked_export, validated_export
 
 RAW_MESSAGE = ("author_id", "created_at", "text")
 VALIDATED_MESSAGE = ("author_id", "created_at", "text", "company", "priority", "text_length")
@@ -36,9 +36,8 @@ def publish_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic_messages(spark, topic, RAW_MESSAGE)
 
 
-def validated_messages(export: DataFrame, profile: str | None = None) -> DataFrame:
-    """Valid export rows as six-field messages; keyword labels if asked."""
-    valid = validated_export(export)
+def validated_messages(valid: DataFrame, profile: str | None = None) -> DataFrame:
+    """Valid export rows with their instant as six-field messages; keyword labels if asked."""
     priority = labels.priority_keyword(F.col("text")) if profile == "keyword" else F.lit(None).cast("string")
     return valid.select(
         "author_id", times.iso_text(F.col("instant")).alias("created_at"), "text",
@@ -49,7 +48,7 @@ def validated_messages(export: DataFrame, profile: str | None = None) -> DataFra
 def publish_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated export messages published with explicit null labels, decoded back."""
     topic = fresh_location(spark, "validated_topic")
-    messages = validated_messages(tables.post_export(spark, tables_dir))
+    messages = validated_messages(validated_export(tables.post_export(spark, tables_dir)))
     publish.write_topic(messages.select(publish.json_message(VALIDATED_MESSAGE, True).alias("payload")), topic)
     return read_topic_messages(spark, topic, VALIDATED_MESSAGE).withColumn("text_length", F.col("text_length").cast("int"))
 
@@ -76,7 +75,7 @@ def load_and_publish(spark: SparkSession, export: DataFrame | Callable[[], DataF
     """
     try:
         export = export() if callable(export) else export
-        checked = validate.quarantine(export, validate.export_rules())
+        checked = checked_export(export)
         reasons = ("author_missing", "bad_time", "text_empty", "text_too_long")
         obs = Observation("load_and_publish")
         counted = checked.observe(obs, F.count_if(F.col("reject_reason").isNull()).alias("published"),

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import profiles
 from ..functions import times
 from ..operators import ordering, publish, reports
-from ..operators.store import MessageStore, list_names
+from ..operators.store import MessageStore, VersionedTable
 from ..session import fresh_location
 from ..sources import tables
 from ..sources.tables import FILE_ORDER
 from ..sources.topics import file_topic_stream
+from ..streaming import delivery
+from ..streaming.runner import run_available
 from .publishing import RAW_MESSAGE, publish_raw_rows
 from .streams import consume_into_store, run_enrichment
 
@@ -23,32 +27,37 @@ def plan_batches(export: DataFrame, cap: int = 1000) -> DataFrame:
     return positioned.withColumn("batch_id", F.floor((F.col("position") - 1) / F.lit(cap)).cast("long"))
 
 
-def replay_export(export: DataFrame, topic_path: str, cap: int = 1000) -> None:
-    """Publish the export unvalidated to a topic folder, one folder per batch.
-
-    Each batch lands in its own ``batch_id=<n>`` folder, which appears only
-    when the write commits; batches already present are skipped, so a restart
-    continues after the last completed batch.  A stream reading the topic with
-    ``maxFilesPerTrigger=1`` then receives at most one capped batch per trigger.
-    """
-    spark = export.sparkSession
-    planned = plan_batches(export, cap)
-    done = [int(n.split("=", 1)[1]) for n in list_names(spark, topic_path) if n.startswith("batch_id=")]
-    todo = planned.where(~F.col("batch_id").isin(done)) if done else planned
-    records = todo.select(
+def _publish_step(topic_path: str, batch: DataFrame, step: int) -> None:
+    records = batch.select(
         F.col("position").alias("record_id"), F.lit(0).alias("feed_partition"),
         F.col("position").alias("partition_offset"), F.current_timestamp().alias("broker_time"),
         publish.json_message(RAW_MESSAGE).alias("payload"), "batch_id")
-    (records.repartition("batch_id").sortWithinPartitions("partition_offset")
-            .write.mode("append").partitionBy("batch_id").parquet(topic_path))
+    delivery.append_once(records, topic_path, step)
+
+
+def replay_export(export: DataFrame, root: str, cap: int = 1000, files_per_step: int = 1000) -> DataFrame:
+    """Publish the export unvalidated to the topic ``<root>/topic`` in numbered batches.
+
+    The numbered rows are written once, many whole batches to a file, and a
+    stream publishes some of these files at a step.  Its checkpoint records
+    the finished steps, so a restart with the same ``root`` continues after the
+    last one.  Returns the published records with their ``batch_id``.
+    """
+    spark = export.sparkSession
+    plan = VersionedTable(spark, f"{root}/planned")
+    if plan.latest() is None:
+        plan.append(plan_batches(export, cap).repartitionByRange("batch_id").sortWithinPartitions("position"))
+    planned = plan.path(plan.latest())
+    stream = (spark.readStream.schema(spark.read.parquet(planned).schema)
+                   .option("maxFilesPerTrigger", files_per_step).parquet(planned))
+    run_available(stream.writeStream.foreachBatch(partial(_publish_step, f"{root}/topic")), f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/topic")
 
 
 def bounded_ingest(spark: SparkSession, tables_dir: str, cap: int = 1000) -> DataFrame:
     """The export replayed into the raw topic in batches of at most ``cap`` rows."""
-    topic = fresh_location(spark, "replayed_topic")
-    replay_export(tables.post_export(spark, tables_dir), topic, cap)
-    out = publish.decode_messages(spark.read.parquet(topic), RAW_MESSAGE, keep=("batch_id",))
-    return out.select(*RAW_MESSAGE, F.col("batch_id").cast("long"))
+    topic = replay_export(tables.post_export(spark, tables_dir), fresh_location(spark, "replay"), cap)
+    return publish.decode_messages(topic, RAW_MESSAGE, keep=("batch_id",)).select(*RAW_MESSAGE, "batch_id")
 
 
 def any_message_time(text):
@@ -63,7 +72,7 @@ def main_dag_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     time form the earlier steps emit, so messages flow end to end.
     """
     root = fresh_location(spark, "main_chain")
-    publish_raw_rows(tables.post_export(spark, tables_dir), f"{root}/raw_topic")
+    publish_raw_rows(tables.post_export(spark, tables_dir).orderBy(*FILE_ORDER), f"{root}/raw_topic")
     run_enrichment(spark, file_topic_stream(spark, f"{root}/raw_topic"), f"{root}/enriched_topic",
                    f"{root}/enrich_checkpoint")
     store = MessageStore(spark, f"{root}/stored_messages", base=tables.stored_messages(spark, tables_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,12 @@ from ..functions import labels, times
 from ..functions.payload import decode_payload
 from ..functions.text import code_points
 from ..operators import keyed, ordering, reports, validate
+from ..session import fresh_location
 from ..sources import tables
 from ..sources.tables import ARRIVAL_ORDER, FILE_ORDER
-from ..streaming.jobs import consumer_checked
+from ..sources.topics import table_topic_stream
+from ..streaming import delivery
+from ..streaming.runner import run_available
 
 
 def company_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,11 +70,15 @@ def head_rows(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
     return top.select(F.col("position").cast("long"), *tables.EXPORT_COLUMNS)
 
 
+def checked_export(df: DataFrame, max_author: int | None = None) -> DataFrame:
+    """Export rows with the parsed ``instant`` and the first rule they fail as ``reject_reason``."""
+    parsed = df.withColumn("instant", times.parse_source_time(F.col("created_at")))
+    return validate.quarantine(parsed, validate.export_rules(max_author=max_author, instant="instant"))
+
+
 def validated_export(df: DataFrame, max_author: int | None = None) -> DataFrame:
     """Export rows that pass the export rules, with the parsed ``instant``."""
-    parsed = df.withColumn("instant", times.parse_source_time(F.col("created_at")))
-    rules = validate.export_rules(max_author=max_author, instant="instant")
-    valid, _ = validate.split_valid(validate.quarantine(parsed, rules))
+    valid, _ = validate.split_valid(checked_export(df, max_author))
     return valid
 
 
@@ -99,36 +108,15 @@ def export_company_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.company_stats(firsts.withColumn("company", labels.company_by_account(F.col("author_id"))))
 
 
-def consumer_outcomes(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """The outcome of consuming each enriched record into the stored table.
-
-    ``undecodable``, then the first failed consumer rule, then ``duplicate``
-    when its (author, instant) is stored or arrived earlier, else ``stored``.
-    Duplicates are resolved with a grouped earliest-arrival pick and a join on
-    record id, never a per-key window.
-    """
-    checked = consumer_checked(records).withColumnRenamed("reject_reason", "outcome")
-    candidates = checked.where(F.col("outcome").isNull()).select("author_id", "instant", "record_id", *ARRIVAL_ORDER)
-    firsts = keyed.first_per_key(candidates, ["author_id", "instant"], ARRIVAL_ORDER)
-    new_keys = keyed.absent_rows(firsts, stored.select("author_id", F.col("created_at").alias("instant")),
-                                 ["author_id", "instant"])
-    winners = new_keys.select("record_id", F.lit(True).alias("_new"))
-    return (checked.join(winners, "record_id", "left")
-                   .withColumn("outcome", F.coalesce(F.col("outcome"),
-                                                     F.when(F.col("_new"), "stored").otherwise("duplicate")))
-                   .drop("_new"))
-
-
-def outcome_counts(records: DataFrame, stored: DataFrame) -> DataFrame:
+def outcome_counts(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """Records per consumer outcome, without numbering single records.
 
-    One aggregation groups rejected records by reason and accepted records by
+    ``checked`` holds ``reject_reason, author_id, instant`` of each record.  One aggregation groups rejected records by reason and accepted records by
     (author, instant), so repeats collapse before any join.  A left join with
     the stored keys (each key once on both sides; rejected groups have no key
     and match nothing) then tells per accepted key whether its first record
     is ``stored`` or a ``duplicate``, like the rest of that key's records.
     """
-    checked = consumer_checked(records)
     accepted = F.col("reject_reason").isNull()
     grouped = (checked.select(
         "reject_reason",
@@ -148,8 +136,15 @@ def outcome_counts(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcome counts of consuming the enriched topic into the stored table."""
-    return outcome_counts(tables.enriched_records(spark, tables_dir), tables.stored_messages(spark, tables_dir))
+    """Outcome counts of consuming the enriched topic into the stored table.
+
+    The topic is checked as a stream, which logs the counts and the rate of
+    each micro-batch while it runs.
+    """
+    root = fresh_location(spark, "run_metrics")
+    stream = table_topic_stream(spark, tables_dir, "enriched_records")
+    run_available(stream.writeStream.foreachBatch(partial(delivery.check_batch, f"{root}/checked")), f"{root}/checkpoint")
+    return outcome_counts(spark.read.parquet(f"{root}/checked"), tables.stored_messages(spark, tables_dir))
 
 
 def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.payload import decode_payload
 from ..operators import ordering, publish
-from ..operators.store import BucketedTable, MessageStore, VersionedTable
+from ..operators.store import MessageStore, UpsertTable, VersionedTable
 from ..session import fresh_location
 from ..sources import tables
 from ..sources.tables import ARRIVAL_ORDER
@@ -138,7 +138,7 @@ def clean_upsert_typed_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return table.read()
 
 
-def _upsert_by_id(table: BucketedTable, batch: DataFrame, batch_id: int) -> None:
+def _upsert_by_id(table: UpsertTable, batch: DataFrame, batch_id: int) -> None:
     delivery.upsert_batch(batch, table, _typed_rows, tables.BY_ID_COLUMNS)
 
 
@@ -155,13 +155,16 @@ def _keyed_rows(rows: DataFrame) -> DataFrame:
 
 
 def fan_out_batch(root: str, batch: DataFrame, batch_id: int) -> None:
-    """Feed the keyed table, the event-minute archive and the feed topic from one read."""
-    rows = jobs.fan_out_rows(batch, clock=delivery.batch_clock()).persist()
+    """Feed the keyed table, the event-minute archive and the feed topic from one read.
+
+    The labelled rows are written once under ``labelled``, from where every sink takes them.
+    """
+    delivery.append_once(jobs.fan_out_rows(batch, clock=delivery.batch_clock()), f"{root}/labelled", batch_id)
+    rows = batch.sparkSession.read.parquet(f"{root}/labelled/batch={batch_id}")
     table = prototype_table(rows.sparkSession, f"{root}/table")
     delivery.upsert_batch(rows, table, _keyed_rows, PROTOTYPE_COLUMNS)
     write_event_archive(event_minute_rows(rows), f"{root}/archive", batch_id)
     delivery.append_once(jobs.as_topic(rows, FEED_FIELDS, explicit_nulls=True), f"{root}/topic", batch_id)
-    rows.unpersist()
 
 
 def run_fan_out(spark: SparkSession, raw_topic: DataFrame, root: str) -> None:
@@ -173,7 +176,7 @@ def fan_out_three_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the three-sink job; return the labelled rows it delivered."""
     root = fresh_location(spark, "fan_out")
     run_fan_out(spark, _raw_stream(spark, tables_dir), root)
-    return jobs.fan_out_rows(tables.topic_records(spark, tables_dir)).select(*FAN_OUT_COLUMNS)
+    return spark.read.parquet(f"{root}/labelled").select(*FAN_OUT_COLUMNS)
 
 
 def fan_out_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,8 +9,6 @@ checkpoint of the consuming query records which files it has committed.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -69,8 +67,3 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
         F.col("timestamp").alias("broker_time"),
         F.col("value").cast("string").alias("payload"),
     )
-
-
-def land_topic(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write topic records as Parquet files, the landed form of a topic."""
-    df.select(*[f.name for f in TOPIC_SCHEMA.fields]).write.mode(mode).parquet(posixpath.join(path))

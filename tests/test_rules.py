@@ -143,15 +143,3 @@ def test_labels_valid(spark):
                                 ("GOOGLE ", "MEDIUM")], "company string, priority string")
     got = [r[0] for r in df.select(validate.labels_valid(F.col("company"), F.col("priority"))).collect()]
     assert got == [False, False, False, True, True, False]
-
-
-def test_company_from_account_table_matches_literal_lookup(spark, small_tables):
-    from quillstream.operators.enrich import company_from_accounts
-    from quillstream.sources import tables
-    export = tables.post_export(spark, small_tables).select("author_id", "line_no", "source_file")
-    accounts = spark.createDataFrame(list(labels.profiles.COMPANY_ACCOUNTS.items()), "author_id string, company string")
-    expected = export.select("source_file", "line_no", "author_id", labels.company_by_account(F.col("author_id")).alias("c"))
-    for bound in (10, 0):
-        got = company_from_accounts(export, accounts, max_broadcast_rows=bound).select(
-            "source_file", "line_no", "author_id", F.col("company").alias("c"))
-        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)

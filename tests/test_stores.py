@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from quillstream.operators import keyed
-from quillstream.operators.store import MessageStore, VersionedTable
+from quillstream.operators import keyed, publish
+from quillstream.operators.store import MessageStore, UpsertTable, VersionedTable
 from quillstream.session import fresh_location
-from quillstream.plans.stores import backfill, upsert_posts
+from quillstream.plans.stores import backfill
 
 T0 = dt.datetime(2026, 10, 1, 12, 0, 0)
 
@@ -57,17 +58,63 @@ def test_store_with_base_never_changes_existing_rows(spark):
     assert rows[1]["id"] > 7
 
 
+POST = "tweet_id string, text string, author_id string, created_at timestamp"
+ARRIVED = POST + ", broker_time timestamp, feed_partition int, partition_offset long"
+POST_COLUMNS = ("tweet_id", "text", "author_id", "created_at")
+ARRIVAL = ("broker_time", "feed_partition", "partition_offset")
+
+
+def by_id(df):
+    return {r["tweet_id"]: tuple(r) for r in df.collect()}
+
+
 def test_upsert_last_wins_and_is_repeatable(spark):
-    existing = spark.createDataFrame([("1", "old", "a", T0), ("2", "keep", "b", None)],
-                                     "tweet_id string, text string, author_id string, created_at timestamp")
+    existing = spark.createDataFrame([("1", "old", "a", T0), ("2", "keep", "b", None)], POST)
     incoming = spark.createDataFrame(
-        [("1", "mid", "a", None, T0, 0, 1), ("1", "new", "", T0, T0, 0, 2), ("3", "x", " ", None, T0, 1, 0)],
-        "tweet_id string, text string, author_id string, created_at timestamp, broker_time timestamp, "
-        "feed_partition int, partition_offset long")
-    once = {r["tweet_id"]: tuple(r) for r in upsert_posts(existing, incoming).collect()}
+        [("1", "mid", "a", None, T0, 0, 1), ("1", "new", "", T0, T0, 0, 2), ("3", "x", " ", None, T0, 1, 0)], ARRIVED)
+    table = UpsertTable(spark, fresh_location(spark, "upserts"), ["tweet_id"], base=existing)
+    table.upsert(incoming, ARRIVAL, POST_COLUMNS)
+    once = by_id(table.read())
     assert once["1"][1:3] == ("new", "") and once["2"][1] == "keep" and once["3"][2] == " "
-    twice = {r["tweet_id"]: tuple(r) for r in upsert_posts(upsert_posts(existing, incoming), incoming).collect()}
-    assert once == twice
+    table.upsert(incoming, ARRIVAL, POST_COLUMNS)
+    assert by_id(table.read()) == once
+    assert table.read().columns == list(POST_COLUMNS)
+
+
+def test_upserts_merge_and_survive_an_interrupted_write(spark):
+    path = fresh_location(spark, "upserts")
+    expected = {}
+    for step in range(5):
+        table = UpsertTable(spark, path, ["tweet_id"], merge_after=2)
+        changed = [] if step == 0 else [(str(i), f"t{step}", "a", None, T0, 0, i) for i in range(step, 8, step)]
+        table.upsert(spark.createDataFrame(changed, ARRIVED), ARRIVAL, POST_COLUMNS)
+        expected |= {row[0]: row[:4] for row in changed}
+        # What a write that stopped midway leaves behind: a folder without its end marker.
+        stopped = table.changes.append(spark.createDataFrame([("1", "half written", "a", None)], POST))
+        _remove_marker(table.changes.path(stopped))
+        assert by_id(table.read()) == expected
+    assert table.merged.versions() and len(table.pending()) < 2
+
+
+def _remove_marker(folder):
+    Path(folder.removeprefix("file:"), "_SUCCESS").unlink()
+
+
+def test_ids_grow_by_the_rows_added(spark):
+    store = MessageStore(spark, fresh_location(spark, "dense_ids"))
+    for step in range(2):
+        rows = [(f"a{step}-{i}", T0, "t", None, None, i) for i in range(50)]
+        store.insert_new(candidates(spark, rows).repartition(4), ["seq"])
+    assert sorted(r["id"] for r in store.read().select("id").collect()) == list(range(1, 101))
+
+
+def test_second_publish_takes_new_record_ids(spark):
+    topic = fresh_location(spark, "published_twice")
+    for _ in range(2):
+        publish.write_topic(spark.range(20, numPartitions=3).selectExpr("string(id) AS payload"), topic)
+    records = spark.read.parquet(topic)
+    assert records.select("record_id").distinct().count() == 40
+    assert records.select("feed_partition", "partition_offset").distinct().count() == 40
 
 
 def test_versioned_table_rewrites_a_replayed_version(spark):
@@ -107,26 +154,3 @@ def test_assign_ids_unique_across_partitions(spark):
     ids = [r["id"] for r in df.collect()]
     assert len(set(ids)) == 1000 and min(ids) >= 100
     assert df.select(F.min("id")).first()[0] == 100
-
-
-def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
-    from quillstream.operators.store import BucketedTable
-    base = spark.createDataFrame([(str(i), f"t{i}", "a", T0) for i in range(40)],
-                                 "tweet_id string, text string, author_id string, created_at timestamp")
-    path = fresh_location(spark, "bucketed")
-    table = BucketedTable(spark, path, ["tweet_id"], buckets=8, base=base)
-    before = {r["tweet_id"]: r["text"] for r in table.read().collect()}
-    incoming = spark.createDataFrame([("3", "new3", "b", None, T0, 0, 1), ("3", "older", "b", None, T0, 0, 0),
-                                      ("99", "new99", "c", T0, T0, 1, 0)],
-                                     "tweet_id string, text string, author_id string, created_at timestamp, "
-                                     "broker_time timestamp, feed_partition int, partition_offset long")
-    cols = ("tweet_id", "text", "author_id", "created_at")
-    order = ("broker_time", "feed_partition", "partition_offset")
-    table.upsert(incoming, order, cols)
-    once = {r["tweet_id"]: r["text"] for r in table.read().collect()}
-    table.upsert(incoming, order, cols)
-    twice = {r["tweet_id"]: r["text"] for r in table.read().collect()}
-    assert once == twice and len(once) == 41
-    assert once["3"] == "new3" and once["99"] == "new99"
-    assert all(once[k] == v for k, v in before.items() if k != "3")
-    assert table.read().columns == list(cols)

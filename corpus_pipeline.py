@@ -1,7 +1,10 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage is a function of ``(spark, docs, tables_dir)``; its result is
-written as Parquet and read again as the next stage's documents.
+written as Parquet and read again as the next stage's documents.  All stages
+but the last return the columns that they were given, whatever further ones
+there are.  Ids are unique; where rows share an id or have none all the same,
+they stay or go together, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -33,16 +36,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that occurred before; documents that held nothing else go."""
-    cut = substring_dedup.remove_repeated_passages(docs)
-    return (cut.filter((F.col("removed_sentences") == 0) | (F.trim("text") != ""))
-               .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns))
+    names = {name: f"column_{i}" for i, name in enumerate(docs.columns)}    # none that the operator uses itself
+    text = names["text"]
+    cut = substring_dedup.remove_repeated_passages(docs.toDF(*names.values()), id_col=names["doc_id"], text_col=text)
+    left = cut.filter((F.col("removed_sentences") == 0) | (F.trim(text) != "")).drop("removed_sentences")
+    n_chars = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return left.withColumn(names["n_chars"], n_chars).toDF(*names)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat and leave out documents so that each source reaches its share of the words."""
-    copies = written(mixing.mix_to_weights(docs).select("doc_id", "copies"), "document_copies")
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1)))))
-                .filter("copies > 0").select(*docs.columns))
+    copies = mixing.mix_to_weights(docs).groupBy("doc_id").agg(F.max("copies").cast("int"))
+    copies = written(copies.toDF("_mixed_id", "_copies"), "document_copies")
+    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["_mixed_id"]))
+                .select(*[docs[name] for name in docs.columns], F.explode(F.array_repeat(F.lit(1), F.col("_copies"))).alias("_copy"))
+                .drop("_copy"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Remove passages that repeat across or within documents.
 
-A window slides over each document's sentences: from every sentence on, the
-shortest run of at least two sentences and a minimum of words is hashed.  Runs
-are matched over the whole table, and every sentence that lies in a run which
-occurred before is removed; the first occurrence, by document id and then
-place, stays.
+Texts are cut into segments: sentences, and the parts of long ones.  From every
+segment on and up to every segment, the shortest run of them with a minimum of
+words is hashed.  Runs are matched over the whole table, and every segment that
+lies in a run which occurred before is removed; the first occurrence, by
+document id and then place, stays.
 """
 
 from __future__ import annotations
@@ -22,16 +22,35 @@ from .materialize import written
 _ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
-class Sentences:
-    """Sentences of a slice of texts, and the run of them that starts at each one.
+#: A sentence of more words is cut into segments of at most so many.
+SEGMENT_WORDS = 12
+
+
+def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """The least or greatest, by ``pick``, of each ``width`` values in a row."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = pick(values[:-step], values[step:])
+        done += step
+    return values
+
+
+class Segments:
+    """Segments of a slice of texts, and the runs of them that are matched.
 
     A sentence ends with a word that ends in ``.``, ``!`` or ``?``, or at a
-    line end.  ``starts`` holds first bytes, row ``r`` owns sentences
-    ``bounds[r]`` to ``bounds[r + 1]``, and the run from sentence ``i`` ends
-    before sentence ``ends[i]`` (-1: too little text follows for a run).
+    line end.  Inside longer ones a segment ends with each word whose hash is
+    the smallest of any ``SEGMENT_WORDS`` in a row.  That depends on the words
+    nearby alone, so a passage is cut alike wherever it stands.
+
+    ``starts`` holds the segments' first bytes and ``sentence`` the number of
+    the sentence that each is part of; row ``r`` owns segments ``bounds[r]`` to
+    ``bounds[r + 1]``.  Runs go from segment ``begins[i]`` to before
+    ``ends[i]``, in the order of their places.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, sentences: int, words: int):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, words: int):
         hashes, word_at, word_bounds = word_hashes(data, offsets, BYTE_CODES)
         first = np.zeros(len(word_at) + 1, bool)
         first[word_bounds] = True
@@ -40,15 +59,28 @@ class Sentences:
             last_byte = last_byte[np.searchsorted(last_byte, word_at)]
             lines = np.cumsum(data == 10)
             first[1:-1] |= _ENDS[data[last_byte[:-1]]] | (lines[word_at[1:]] > lines[last_byte[:-1]])
+        sentence = np.cumsum(first[:-1])
+        if len(word_at) >= SEGMENT_WORDS:
+            rank = np.where(first[1:], np.uint64(0), hashes | np.uint64(1))
+            least = np.pad(_sliding(rank, SEGMENT_WORDS, np.minimum), SEGMENT_WORDS - 1)
+            first[1:] |= rank == _sliding(least, SEGMENT_WORDS, np.maximum)
         at = np.flatnonzero(first[:-1])
-        self.starts, self.bounds = word_at[at], np.searchsorted(at, word_bounds)
+        self.starts, self.bounds, self.sentence = word_at[at], np.searchsorted(at, word_bounds), sentence[at]
         edge = np.append(at, len(word_at))
-        row_end = np.repeat(self.bounds[1:], np.diff(self.bounds))
-        self.ends = np.maximum(np.arange(len(at)) + sentences, np.searchsorted(edge, at + words))
-        self.ends[self.ends > row_end] = -1
+        row_start, row_end = (np.repeat(b, np.diff(self.bounds)) for b in (self.bounds[:-1], self.bounds[1:]))
+        number = np.arange(len(at))
+        to = np.searchsorted(edge, at + words)
+        since = np.searchsorted(edge, edge[1:] - words, "right") - 1
+        onward = to <= row_end
+        # Most runs up to a segment are also the shortest from their own beginning on.
+        back = (since >= row_start) & (to[since] != number + 1)
+        begins, ends = np.concatenate([number[onward], since[back]]), np.concatenate([to[onward], number[back] + 1])
+        order = np.lexsort((ends, begins))
+        self.begins, self.ends = begins[order], ends[order]
         power, inverse = position_powers(len(hashes) + 1)
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * power[:len(hashes)], dtype=np.uint64)])
-        self.hashes = mix((total[edge[self.ends]] - total[at]) * inverse[at])
+        begin = edge[self.begins]
+        self.hashes = mix((total[edge[self.ends]] - total[begin]) * inverse[begin])
 
 
 def _last(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -58,40 +90,43 @@ def _last(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return marks & ~SEPARATOR[data]
 
 
-def without_runs(text: str, runs: list[int], sentences: int, words: int) -> tuple[str, int]:
-    """``text`` without the sentences of the runs that start at the given sentences, and how many those are."""
+def without_runs(text: str, runs: list[int], words: int) -> tuple[str, int]:
+    """``text`` without the segments of the given runs, and how many sentences that shortens or removes."""
     data = np.frombuffer(text.encode(), np.uint8)
-    found = Sentences(data, np.array([0, len(data)]), sentences, words)
+    found = Segments(data, np.array([0, len(data)]), words)
     gone = np.zeros(len(found.starts) + 1, np.int64)
-    np.add.at(gone, runs, 1)
+    np.add.at(gone, found.begins[runs], 1)
     np.add.at(gone, found.ends[runs], -1)
     gone = np.cumsum(gone)[:-1] > 0
     edges = np.append(found.starts, len(data))
     edges[0] = 0
     kept = b"".join(data[a:b].tobytes() for a, b, drop in zip(edges[:-1], edges[1:], gone) if not drop)
-    return kept.decode(), int(gone.sum())
+    return kept.decode(), len(np.unique(found.sentence[gone]))
 
 
-def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", min_sentences: int = 2,
+def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                              min_words: int = 15) -> DataFrame:
-    """Cut every repeated run of sentences but its first occurrence out of the texts.
-
-    Returns the table with shortened texts and ``removed_sentences``, which
-    replaces a column of that name.  A whole copy of an earlier document ends
-    up empty.  Texts too short for a run, empty and null texts, and rows with
-    a null id stay as they are.  Ids are unique integers.
+    """Cut every repeated run of segments but its first occurrence out of the texts.
+
+    Finds every repeated passage of at least ``min_words`` words and twice
+    ``SEGMENT_WORDS`` more; where one begins or ends inside a sentence, fewer
+    than ``SEGMENT_WORDS`` words may stay there.  Returns the table with
+    shortened texts and ``removed_sentences``, the number of sentences that
+    lost words, which replaces a column of that name.  A whole copy of an
+    earlier document ends up empty.  Texts too short for a run, empty and null
+    texts, and rows with a null id stay as they are.  Ids are unique integers.
     """
     docs = docs.drop("removed_sentences", "_runs", "_doc")
 
     def hashed(batches):
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(1)):
-                found = Sentences(data, offsets, min_sentences, min_words)
-                row = np.repeat(np.arange(len(offsets) - 1), np.diff(found.bounds))
-                run = np.flatnonzero(found.ends >= 0)
+                found = Segments(data, offsets, min_words)
+                before = np.searchsorted(found.begins, found.bounds)
+                row = np.repeat(np.arange(len(offsets) - 1), np.diff(before))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.hashes[run].view(np.int64)), batch.column(0).take(pa.array(first + row[run])),
-                     pa.array((run - found.bounds[row[run]]).astype(np.int32))], ["run", "_doc", "at"])
+                    [pa.array(found.hashes.view(np.int64)), batch.column(0).take(pa.array(first + row)),
+                     pa.array((np.arange(len(row)) - before[row]).astype(np.int32))], ["run", "_doc", "at"])
 
     runs = (docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("_doc"), text_col)
                 .mapInArrow(hashed, "run long, _doc long, at int"))
@@ -111,7 +146,7 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
             counts = np.zeros(len(batch), np.int32)
             texts = table.column(text_col).combine_chunks()
             at = np.flatnonzero(mask.to_numpy(zero_copy_only=False))
-            done = [without_runs(texts[i].as_py(), listed[i].as_py(), min_sentences, min_words) for i in at.tolist()]
+            done = [without_runs(texts[i].as_py(), listed[i].as_py(), min_words) for i in at.tolist()]
             counts[at] = [n for _, n in done]
             texts = pc.replace_with_mask(texts, mask, pa.array([t for t, _ in done], texts.type))
             table = table.set_column(table.schema.get_field_index(text_col), text_col, texts)

@@ -115,6 +115,20 @@ def test_passages_stay_once(spark, empty):
     assert substring_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_passages_inside_sentences_and_short_last_sentences_go(spark):
+    rng = random.Random(12)
+    passages = [words(rng, 50) for _ in range(20)]
+    texts = [f"{words(rng, 30)} {p} {words(rng, 30)}" for p in passages * 2]
+    whole = f"{words(rng, 9)}. {words(rng, 9)}. {words(rng, 3)}."
+    table = spark.createDataFrame(list(enumerate([*texts, whole, whole])), "doc_id long, text string")
+    found = {r.doc_id: r for r in substring_dedup.remove_repeated_passages(table).collect()}
+    assert all(found[i].text == texts[i] for i in range(20)) and found[40].text == whole and found[41].text == ""
+    for i in range(20, 40):
+        before, after = texts[i].split(passages[i - 20])
+        assert found[i].text.startswith(before) and found[i].text.endswith(after) and found[i].removed_sentences == 1
+        assert len(found[i].text.split()) <= 60 + 2 * 11
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 32))

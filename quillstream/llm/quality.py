@@ -25,7 +25,7 @@ LABELLERS = (("words that are not plain", 0.35, 0.10), ("words beyond 50 a sente
              ("symbols among characters", 0.05, 0), ("capitals among letters", 0.35, 0),
              ("words without a letter", 0.15, 0), ("exclamations among words", 0.25, 0),
              ("words that repeat the one before", 0.15, 0))
-#: Belief in a labeller before any votes: as if it had been right and wrong on so many of a thousand documents.
+#: Belief in a labeller before any votes: as if it had been right and wrong on so many documents.  More votes than these outweigh it.
 RIGHT, WRONG = 900, 100
 #: Share of good documents before any votes.  It is not learned: a common class would swallow the rare one.
 GOOD_SHARE = 0.7
@@ -96,7 +96,6 @@ def pattern_posteriors(counts: np.ndarray, labellers: int, rounds: int = 200) ->
     """
     patterns = np.arange(3 ** labellers)
     given = patterns[:, None] // 3 ** np.arange(labellers) % 3 - 1
-    belief = np.array([RIGHT, WRONG]) / 1000 * max(counts.sum(), 1)
     accuracy = np.full(labellers, RIGHT / (RIGHT + WRONG))
     good = np.zeros(len(patterns))
     for _ in range(rounds):
@@ -105,7 +104,7 @@ def pattern_posteriors(counts: np.ndarray, labellers: int, rounds: int = 200) ->
         if np.abs(good - before).max() < 1e-6:
             break
         right = (counts * good) @ (given > 0) + (counts * (1 - good)) @ (given < 0)
-        accuracy = (right + belief[0]) / (counts @ (given != 0) + belief.sum())
+        accuracy = (right + RIGHT) / (counts @ (given != 0) + RIGHT + WRONG)
     return good
 
 

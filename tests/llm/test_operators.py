@@ -186,3 +186,15 @@ def test_quality_tells_form(spark, empty):
     kept = {r.doc_id: r.kept for r in quality.score_quality(table, quality.train_quality(table)).collect()}
     assert np.mean([kept[i] for i, _ in good]) > 0.97 and not any(kept[i] for i, _ in bad) and not kept[5000]
     assert quality.score_quality(empty, quality.train_quality(empty)).count() == 0
+
+
+def test_a_useless_labeller_loses_its_weight():
+    rng = np.random.default_rng(7)
+    good = rng.random(100_000) < quality.GOOD_SHARE
+    right = rng.random((len(good), 4)) < 0.9
+    given = np.where(right == good[:, None], 1, -1) * (rng.random(right.shape) < 0.8)
+    noise = -(rng.random((len(good), 1)) < 0.05).astype(int)     # calls any document bad, whatever it is
+    counts = np.bincount(quality.pattern_number(np.hstack([given, noise])), minlength=3 ** 5)
+    posteriors = quality.pattern_posteriors(counts, 5)
+    alone = quality.pattern_number(np.array([[0, 0, 0, 0, -1], [-1, 0, 0, 0, 0]]))
+    assert posteriors[alone[0]] > 0.5 > posteriors[alone[1]]

@@ -30,14 +30,17 @@ SPACERS = ".-_*~'"
 #: Single letters in a row that are read as one word, and copies of a letter that count as drawn out.
 SPACED_LETTERS, DRAWN_OUT = 4, 3
 
-#: Labelled documents the scorer is fitted on.
+#: Documents of each label, toxic and harmless, that the scorer is fitted on.
 SAMPLE_DOCS = 8000
 #: Word beginnings, in bytes, that count as features beside whole words.
 BEGINNINGS = (4, 5, 6)
 #: Sampled documents that agree on this many signature symbols in a row count as copies.
 SAME_SYMBOLS = 4
-#: A feature needs this many toxic documents, and this share of its documents toxic.
-MIN_TOXIC, MIN_SHARE = 8, 0.95
+#: A feature needs this share of its documents toxic, and so many of them that chance alone would give
+#: at most this number of such features among all that are as common.
+MIN_SHARE, BY_CHANCE = 0.95, 1.0
+#: Log-odds of a text without any feature.  One that few toxic documents back up doesn't outweigh it alone.
+HARMLESS = -3.0
 MOST_FEATURES = 1 << 16
 
 LETTER = np.zeros(256, np.int64)          # 1-26 for letters of either case, 0 for all else
@@ -208,17 +211,23 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id"
     """Fit the letter statistics on all texts and the scorer on a seeded sample of the labelled ones.
 
     ``labels`` holds ids with a label of 0 or 1; rows without either are left
-    out.  Without toxic examples every text gets the same low score.
+    out.  Up to ``sample_docs`` of each label are drawn, so that rare toxic
+    texts are not missed, and count for as many as they were drawn from.
+    Without toxic examples every text gets the same low score.
     """
     triples = letter_triples(docs, text_col)
-    sample = (labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-                    .select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
-                    .orderBy(F.xxhash64(F.lit(seed), "_id"), "_id", "_label").limit(sample_docs))
-    rows = written(docs.join(F.broadcast(sample), F.col(id_col) == F.col("_id"))      # at most sample_docs rows
+    labels = (labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
+                    .select(F.col(id_col).alias("_id"), (F.col(label_col).cast("int") > 0).cast("int").alias("_label")))
+    total = dict(labels.groupBy("_label").count().collect())
+    drawn_from = [max(total.get(label, 0) / sample_docs, 1.0) for label in (0, 1)]
+    harmless, toxic = (labels.filter(F.col("_label") == label).orderBy(F.xxhash64(F.lit(seed), "_id"), "_id").limit(sample_docs)
+                       for label in (0, 1))
+    rows = written(docs.join(F.broadcast(harmless.union(toxic)), F.col(id_col) == F.col("_id"))      # at most 2 * sample_docs rows
                        .select(F.col("_id").cast("long").alias("doc_id"), F.col(text_col).alias("text"), "_label"),
                    "labelled_sample")
     kept = docs.sparkSession.createDataFrame([(i,) for i in without_copies(rows.select("doc_id", "text"))], "doc_id long")
     rows = rows.join(F.broadcast(kept), "doc_id").select("text", "_label")
+    share = rows.agg(F.avg("_label")).first()[0] or 0.0
 
     def features(batches):
         channel = Channel(triples)
@@ -237,15 +246,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id"
                         [pa.array(found[new].view(np.int64)), pa.array(np.add.reduceat(toxic.astype(np.int64), new)),
                          pa.array(np.diff(np.append(new, len(found))))], ["feature", "toxic", "n"])
 
-    counted = rows.mapInArrow(features, "feature long, toxic long, n long").groupBy("feature").agg(
-        F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
-    chosen = written(counted.filter((F.col("toxic") >= MIN_TOXIC) & (F.col("toxic") >= MIN_SHARE * F.col("n")))
+    counted = written(rows.mapInArrow(features, "feature long, toxic long, n long").groupBy("feature").agg(
+        F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).filter("n > 1"), "counted_features")
+    as_common = counted.groupBy("n").agg(F.count("*").alias("as_common"))      # at most 2 * sample_docs rows
+    # Chernoff's bound on the chance that so many of a feature's documents are toxic, if it has nothing to do with that.
+    part = F.col("toxic") / F.col("n")
+    surprise = F.col("toxic") * F.log(part / share) + F.when(part < 1, (F.col("n") - F.col("toxic")) * F.log(
+        (1 - part) / (1 - share))).otherwise(0.0) if 0 < share < 1 else F.lit(0.0)
+    weighed = counted.join(F.broadcast(as_common), "n").filter((part > share) & (surprise >= F.log(F.col("as_common") / BY_CHANCE))).select(
+        "feature", (F.col("toxic") * drawn_from[1]).alias("toxic"), ((F.col("n") - F.col("toxic")) * drawn_from[0]).alias("harmless"))
+    chosen = written(weighed.filter(F.col("toxic") >= MIN_SHARE * (F.col("toxic") + F.col("harmless")))
                      .orderBy(F.desc("toxic"), "feature").limit(MOST_FEATURES), "toxic_features").toPandas()
     hashes = chosen.feature.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    weights = np.log((chosen.toxic + 0.5) / (chosen.n - chosen.toxic + 0.5)).to_numpy(np.float64)[order]
-    # The weakest feature alone tips the balance; a text with none stays as far on the other side.
-    return ToxicityModel(triples, hashes[order], weights, -float(weights.min()) / 2 if len(weights) else -2.0)
+    weights = np.log((chosen.toxic + 0.5) / (chosen.harmless + 0.5)).to_numpy(np.float64)[order]
+    return ToxicityModel(triples, hashes[order], weights, HARMLESS)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

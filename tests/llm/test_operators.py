@@ -198,3 +198,13 @@ def test_a_useless_labeller_loses_its_weight():
     posteriors = quality.pattern_posteriors(counts, 5)
     alone = quality.pattern_number(np.array([[0, 0, 0, 0, -1], [-1, 0, 0, 0, 0]]))
     assert posteriors[alone[0]] > 0.5 > posteriors[alone[1]]
+
+
+def test_few_toxic_examples_are_enough(spark):
+    rng = random.Random(9)
+    texts = [words(rng, 30) + (" worthless" if i % 50 == 0 else "") for i in range(600)]
+    table = spark.createDataFrame([(i, t, int(i % 50 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    for sample_docs in (8000, 100):      # all labelled texts, and a sample that holds two toxic ones if drawn evenly
+        model = toxicity.train_toxicity(table, table.filter("doc_id < 300"), sample_docs=sample_docs)
+        found = toxicity.score_toxicity(table, model).filter("score >= 0.5").collect()
+        assert {r.doc_id for r in found} == set(range(0, 600, 50))

@@ -46,9 +46,11 @@ MOST_FEATURES = 1 << 16
 LETTER = np.zeros(256, np.int64)          # 1-26 for letters of either case, 0 for all else
 LETTER[97:123] = LETTER[65:91] = np.arange(1, 27)
 _SIGNS = np.isin(np.arange(256), list("".join([*LOOK_ALIKES, SPACERS]).encode()))
+_LOOKS = np.isin(np.arange(256), list("".join(LOOK_ALIKES).encode()))
 _PLAIN = (LETTER > 0) | (np.arange(256) >= 128)      # bytes of letters, in any script
 _RUNS = re.compile(r"((.)\2*)", re.S)
-_CORE = re.compile(r"[^\W\d_].*[^\W\d_]|[@$!|+\d].*[^\W\d_]", re.S)
+_CORE = re.compile(r"[^\W\d_](?:.*[^\W\d_])?|[@$!|+\d].*[^\W\d_]", re.S)
+_TAIL = re.compile(f"[{re.escape(''.join([*LOOK_ALIKES, SPACERS]))}]*[{re.escape(''.join(LOOK_ALIKES))}]")
 
 
 def letter_triples(docs: DataFrame, text_col: str) -> np.ndarray:
@@ -78,12 +80,24 @@ class Channel:
         self.known: dict[str, str] = {}
 
     def read(self, word: str) -> str:
-        """The likeliest plain word behind ``word``; signs around it stay."""
+        """The likeliest plain word behind ``word``; signs around it stay.
+
+        Signs at its end may be letters or not, so both readings are given, with
+        a space between them; exclamation marks at the very end make a third.
+        """
         if word not in self.known:
             if len(self.known) > 200_000:
                 self.known.clear()
             core = _CORE.search(word)
-            self.known[word] = (word[:core.start()] + self._search(core[0]) + word[core.end():]) if core else word
+            if not core:
+                self.known[word] = word
+                return word
+            readings = [word[:core.start()] + self._search(core[0]) + word[core.end():]]
+            if tail := _TAIL.match(word, core.end()):
+                whole = word[core.start():tail.end()]
+                ends = {whole.rstrip("!" + SPACERS), whole} - {core[0]}
+                readings += [self._search(end) for end in sorted(ends, key=len)]
+            self.known[word] = " ".join(readings)
         return self.known[word]
 
     def _search(self, word: str) -> str:
@@ -119,6 +133,9 @@ class Channel:
         code, last = LETTER[data], len(data) - 1
         after = np.minimum(np.arange(len(data)) + 1, last)
         signs = _SIGNS[data] & (code[after] > 0)
+        ending = _LOOKS[data] & np.append(False, code[:-1] > 0)
+        ending[starts] = False      # the letter before belongs to another text
+        signs |= ending
         drawn = np.zeros(len(data), bool)
         drawn[:-2] = (code[:-2] > 0) & (code[:-2] == code[1:-1]) & (code[1:-1] == code[2:])
         odd = np.logical_or.reduceat(signs | drawn, starts)

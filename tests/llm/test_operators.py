@@ -208,3 +208,17 @@ def test_few_toxic_examples_are_enough(spark):
         model = toxicity.train_toxicity(table, table.filter("doc_id < 300"), sample_docs=sample_docs)
         found = toxicity.score_toxicity(table, model).filter("score >= 0.5").collect()
         assert {r.doc_id for r in found} == set(range(0, 600, 50))
+
+
+def test_look_alikes_at_the_end_of_a_word_are_read():
+    text = "the idiot said it is a worthless pass and the idiot is worthless as a pass " * 50
+    triples = np.zeros((27, 27, 27))
+    code = toxicity.LETTER[np.frombuffer(text.encode(), np.uint8)]
+    np.add.at(triples, (code[:-2], code[1:-1], code[2:]), 1)
+    channel = toxicity.Channel(triples)
+    # Disguised words made up for the test.
+    for word, plain in {"idi07": "idiot", "1d107": "idiot", "idi07!": "idiot", "worthle55": "worthless", "p455": "pass"}.items():
+        data = np.frombuffer(f"it {word} is".encode(), np.uint8)
+        assert plain in channel.restore(data, np.array([0, len(data)]))[0].tobytes().decode().split()
+    data = np.frombuffer(b"the idiot! 2024 is", np.uint8)
+    assert {"idiot!", "2024"} <= set(channel.restore(data, np.array([0, len(data)]))[0].tobytes().decode().split())

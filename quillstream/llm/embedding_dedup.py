@@ -72,7 +72,7 @@ def _inverted(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 def _compare(min_cosine: float):
     """Verify the pairs of one block, or of two blocks, of a pivot's list.
 
-    A pair is counted only in the list of the first pivot, by number, that both
+    Where there are too few pivots to share several, one is enough.  A pair is counted only in the list of the first pivot, by number, that both
     name; so each link counts once however many pivots are shared.
     """
     def rows(group: pd.DataFrame) -> pd.DataFrame:
@@ -85,7 +85,7 @@ def _compare(min_cosine: float):
         names[np.arange(len(group))[:, None], column.reshape(named.shape)] = 1
         earlier = names[:, known < pivot]
         linked = ((vectors[left] @ vectors[right].T >= min_cosine)
-                  & (names[left] @ names[right].T >= SHARED_PIVOTS) & (earlier[left] @ earlier[right].T == 0))
+                  & (names[left] @ names[right].T >= min(SHARED_PIVOTS, named.shape[1])) & (earlier[left] @ earlier[right].T == 0))
         if low == high:
             np.fill_diagonal(linked, False)
         weight, rep = group.weight.to_numpy(), group.rep.to_numpy()

@@ -222,3 +222,9 @@ def test_look_alikes_at_the_end_of_a_word_are_read():
         assert plain in channel.restore(data, np.array([0, len(data)]))[0].tobytes().decode().split()
     data = np.frombuffer(b"the idiot! 2024 is", np.uint8)
     assert {"idiot!", "2024"} <= set(channel.restore(data, np.array([0, len(data)]))[0].tobytes().decode().split())
+
+
+def test_two_near_vectors_are_linked(spark):
+    table = spark.createDataFrame([(1, [1.0, 0.0, 0.1]), (2, [1.0, 0.1, 0.0])], "vec_id long, embedding array<double>")
+    found = embedding_dedup.near_vectors(table).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in found) == [(1, 1, 1, True), (2, 1, 1, False)]

@@ -21,9 +21,16 @@ SIMILAR_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters and those that read like none of the corpus's languages."""
-    found = language_id.identify_languages(docs, language_id.train_tagger(docs))
-    rejected = found.filter((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE))
+    """Drop documents without letters and those that read like none of the corpus's languages.
+
+    Where no document names its language, only those without letters go.
+    """
+    model = language_id.train_tagger(docs)
+    if model is None:
+        rejected = docs.filter(~language_id.has_letters("text"))
+    else:
+        found = language_id.identify_languages(docs, model)
+        rejected = found.filter((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE))
     return docs.join(written(rejected.select("doc_id"), "rejected_documents"), "doc_id", "left_anti").select(*docs.columns)
 
 

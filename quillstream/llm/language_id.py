@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .hashing import text_slices
@@ -23,8 +23,8 @@ HIDDEN = 8
 #: Bytes read in one stretch; the state starts anew after each.
 WINDOW = 128
 TRAINING_WINDOW = 48
-#: Labelled documents the network is fitted on, and characters taken from a random place of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 4000, 600
+#: Documents of each language that the network is fitted on, and characters taken from a random place of each.
+SAMPLE_DOCS, SAMPLE_CHARS = 1000, 600
 
 
 def _soft(x: np.ndarray) -> np.ndarray:
@@ -138,16 +138,18 @@ def fit_tagger(texts: list[bytes], langs: list[str], *, steps: int = 300, batch:
 
 def train_tagger(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                  sample_docs: int = SAMPLE_DOCS, seed: int = 3) -> ByteTagger | None:
-    """Fit the network on a seeded sample of at most ``sample_docs`` labelled documents.
+    """Fit the network on a seeded sample of at most ``sample_docs`` documents of each language.
 
-    Of each, ``SAMPLE_CHARS`` characters from a random place go to the driver.
+    Rare languages are learned as well as common ones.  Of each document, ``SAMPLE_CHARS`` characters from a random place go to the driver.
     Rows without a language or text are left out; with none left there is no model.
     """
     order = F.xxhash64(F.lit(seed), id_col)
     place = F.pmod(order, F.greatest(F.length(text_col) - SAMPLE_CHARS, F.lit(0)) + 1).cast("int")
     rows = (labelled.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
                     .select(order.alias("order"), F.substring(F.col(text_col), place + 1, F.lit(SAMPLE_CHARS)).alias("text"),
-                            F.col(lang_col).alias("lang")).orderBy("order", "text").limit(sample_docs).collect())
+                            F.col(lang_col).alias("lang"))
+                    .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text")))
+                    .filter(F.col("place") <= sample_docs).orderBy("order", "text").collect())
     return fit_tagger([r.text.encode() for r in rows], [r.lang for r in rows], seed=seed) if rows else None
 
 
@@ -168,6 +170,11 @@ def document_probabilities(model: ByteTagger, data: np.ndarray, offsets: np.ndar
     return sums / np.maximum(sizes, 1)[:, None]
 
 
+def has_letters(text_col: str) -> Column:
+    """Whether a text holds a letter of any script; a null text holds none."""
+    return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: ByteTagger | None, *, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """Predict the language of every whole text: ``doc_id, lang_pred, score``.
@@ -188,7 +195,7 @@ def identify_languages(docs: DataFrame, model: ByteTagger | None, *, id_col: str
                     ["doc_id", "lettered", "lang", "score"])
 
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
-                       F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
+                       has_letters(text_col).alias("lettered"))
     if model is None:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     tagged = docs.mapInArrow(rows, "doc_id long, lettered boolean, lang string, score double")

@@ -228,3 +228,13 @@ def test_two_near_vectors_are_linked(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0, 0.1]), (2, [1.0, 0.1, 0.0])], "vec_id long, embedding array<double>")
     found = embedding_dedup.near_vectors(table).collect()
     assert sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in found) == [(1, 1, 1, True), (2, 1, 1, False)]
+
+
+def test_a_rare_language_is_learned(spark):
+    rng = random.Random(10)
+    made = [(i, words(rng, 20, "mnopq" if i % 200 == 0 else "abcde"), "rare" if i % 200 == 0 else "usual") for i in range(2000)]
+    table = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    model = language_id.train_tagger(table, sample_docs=5)
+    assert model.labels == ["rare", "usual"]
+    found = language_id.identify_languages(table, model).filter("lang_pred = 'rare'").collect()
+    assert {r.doc_id for r in found} == set(range(0, 2000, 200))

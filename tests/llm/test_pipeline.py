@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quillstream.llm.materialize import written
@@ -46,6 +47,11 @@ def test_language_drops_only_what_has_no_letters(spark, docs, rows):
     assert Counter(map(tuple, kept.collect())) == Counter(row for row in rows if row[1])
 
 
+def test_without_known_languages_all_texts_with_letters_stay(spark, docs, rows):
+    kept = apply(spark, "language", docs.withColumn("lang", F.lit(None).cast("string")))
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(row[0] for row in rows if row[1])
+
+
 def test_one_of_each_group_of_near_copies_stays(spark, docs, rows):
     kept = apply(spark, "near duplicates", docs)
     assert Counter(map(tuple, kept.collect())) == Counter(row for row in rows if row[0] not in (200, 201))

@@ -31,18 +31,24 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = np.zeros((0, 2), "<u4")
 
 
+def _whole(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All code points of a text as one anchor; none of an empty one."""
+    n = len(codes)
+    total = np.uint64(n)
+    for c in codes:
+        total = np.multiply(total, _STEP, dtype=np.uint64) + c
+    return mix(np.array([total] if n else [], np.uint64)), np.zeros(min(n, 1), np.int64)
+
+
 def syncmers(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and positions of the closed syncmers of a text's code points.
 
-    A text shorter than ``K`` is one anchor of its own.
+    A text shorter than ``K``, or without any, is one anchor of its own.
     """
     codes = codes.astype(np.uint64)
     n = len(codes)
     if n < K:
-        total = np.uint64(n)
-        for c in codes:
-            total = np.multiply(total, _STEP, dtype=np.uint64) + c
-        return mix(np.array([total] if n else [], np.uint64)), np.zeros(min(n, 1), np.int64)
+        return _whole(codes)
     inner = codes[:n - S + 1]
     for j in range(1, S):
         inner = inner * _STEP + codes[j:n - S + 1 + j]
@@ -53,6 +59,8 @@ def syncmers(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         least = np.minimum(least[:-step], least[step:])
         width += step
     at = np.flatnonzero((least == inner[:len(least)]) | (least == inner[K - S:]))
+    if not len(at):
+        return _whole(codes)
     whole = (inner[at] * _STEP + inner[at + S]) * _STEP + inner[at + K - S]
     return mix(whole), at
 

@@ -238,3 +238,12 @@ def test_a_rare_language_is_learned(spark):
     assert model.labels == ["rare", "usual"]
     found = language_id.identify_languages(table, model).filter("lang_pred = 'rare'").collect()
     assert {r.doc_id for r in found} == set(range(0, 2000, 200))
+
+
+def test_short_texts_have_fingerprints():
+    rng = random.Random(11)
+    texts = ["".join(rng.choices("abcdefgh", k=rng.randint(12, 17))) for _ in range(200)]
+    marks = [fingerprints.fingerprint(t) for t in texts]
+    assert all(len(m) for m in marks)
+    assert all(fingerprints.likeness(a, b) < 1 for a, b in combinations(marks, 2))
+    assert fingerprints.likeness(marks[0], fingerprints.fingerprint("")) == 0

@@ -1,9 +1,9 @@
 """Decoding JSON message payloads.
 
-Payloads are parsed once with ``from_json`` and a corrupt-record column, so a
-record that is null, malformed, or valid JSON but not an object (an array, a
-string, ``null``) is recognised in the same pass.  Text fields are read as
-strings: a JSON number becomes its decimal text.  Fields whose JSON type
+Each payload is parsed once with ``from_json``, which also tells records that
+are null, malformed, or valid JSON but not an object (an array, a string,
+``null``).  Text fields are read as strings: a JSON number becomes its decimal
+text.  An object that repeats a field counts with its last value.  Fields whose JSON type
 matters (a check that a value is a JSON string, or an integer) are read as
 VARIANT, which keeps the type next to the value.
 """
@@ -14,9 +14,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
-CORRUPT = "_corrupt_record"
 PARSED = "_msg"
 
 # Fields of the message shapes found on the topics.
@@ -27,22 +26,22 @@ ENRICHED_FIELDS = ("author_id", "created_at", "text", "text_length", "processed_
 
 def payload_schema(fields: Iterable[str], typed: Iterable[str] = ()) -> StructType:
     typed = set(typed)
-    cols = [StructField(f, VariantType() if f in typed else StringType()) for f in fields]
-    return StructType(cols + [StructField(CORRUPT, StringType())])
+    return StructType([StructField(f, VariantType() if f in typed else StringType()) for f in fields])
 
 
 def parse_payload(df: DataFrame, fields: Iterable[str], typed: Iterable[str] = (),
                   payload: str = "payload") -> DataFrame:
-    """Add the parsed struct ``_msg`` and a ``decodable`` flag; keep every row."""
-    schema = payload_schema(fields, typed)
-    parsed = F.from_json(F.col(payload), schema, {
-        "columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
-        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    # from_json stops after the first value; as the only item of a list, a payload has to be one value as a whole.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]")))
-    whole = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return (df.withColumn(PARSED, parsed)
-              .withColumn("decodable", F.col(PARSED).isNotNull() & F.col(f"{PARSED}.{CORRUPT}").isNull() & whole))
+    """Add the parsed struct ``_msg`` and a ``decodable`` flag; keep every row.
+
+    ``from_json`` ignores what follows the first value, so a payload is read as
+    the first of two items of a list: only one whole value leaves the list with
+    two.  Exploding the single result keeps the optimizer from copying the
+    parser into every later filter and projection.
+    """
+    pair = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit(",{}]")), ArrayType(payload_schema(fields, typed)),
+                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    first = F.transform(F.array(pair), lambda items: F.when(F.size(items) == 2, F.get(items, F.lit(0))))
+    return df.select("*", F.explode_outer(first).alias(PARSED)).withColumn("decodable", F.col(PARSED).isNotNull())
 
 
 def decode_payload(df: DataFrame, fields: Iterable[str], typed: Iterable[str] = (),
@@ -55,7 +54,7 @@ def decode_payload(df: DataFrame, fields: Iterable[str], typed: Iterable[str] =
     """
     fields = list(fields)
     typed = list(typed)
-    parsed = parse_payload(df, fields, typed, payload).where("decodable")
+    parsed = parse_payload(df.where(F.col(payload).isNotNull()), fields, typed, payload).where("decodable")
     cols = [F.col(c) for c in keep]
     for f in fields:
         value = F.col(f"{PARSED}.{f}")

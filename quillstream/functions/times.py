@@ -8,7 +8,7 @@ prefix, padding or partial match is accepted:
   ``yyyy-MM-dd HH:mm:ss``, the ``T`` form and a 1-6 digit fraction).
 * ``parse_iso_time``: ISO 8601 forms of the enriched topic (date only, minutes,
   seconds, 3 or 6 fraction digits, ``Z`` or ``+HH:MM``); the weekday form is
-  rejected.
+  rejected.  ``parse_iso_date_time`` takes the same forms except a date alone.
 * ``parse_event_time``: only ``yyyy-MM-dd HH:mm:ss``.
 
 Times without an offset are UTC whatever the session time zone is: the text is
@@ -78,6 +78,11 @@ def parse_iso_time(text: Column) -> Column:
     return F.when(text.rlike(_ISO_FORM), F.try_to_timestamp(zoned, F.lit(_ISO_PATTERN)))
 
 
+def parse_iso_date_time(text: Column) -> Column:
+    """Instant of an ISO 8601 text that holds a time of day, else null."""
+    return F.when(F.substring(text, 11, 1).isin("T", " "), parse_iso_time(text))
+
+
 def parse_event_time(text: Column) -> Column:
     """Instant of an exact ``yyyy-MM-dd HH:mm:ss`` text (UTC), else null."""
     return F.when(text.rlike(_EVENT_FORM), _canonical(text, F.lit(None), F.lit("+00:00")))

@@ -5,14 +5,8 @@ Parquet files appended by inserts.  Rows never change once written, so an
 insert only has to append the rows whose key is absent; a replayed insert
 finds every key present and appends nothing, which makes it idempotent.
 
-``UpsertTable`` holds a keyed table that upserts change (last write wins).
-Each upsert appends its rows as one new version; readers lay the versions over
-the table, and every so often they are merged into a new whole table.  Nothing
-is rewritten in place, so an upsert that stops midway leaves the table as it was.
-
-``VersionedTable`` holds a small table (a report) rewritten whole: each write
-is a complete version in its own folder named by a micro-batch id, and
-readers take the highest finished version.
+``write_upserted`` applies an upsert (last write wins) by writing the whole
+table anew; the old one stays as it was.
 """
 
 from __future__ import annotations
@@ -26,7 +20,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 
 from ..functions.text import code_points
 from ..functions.times import utc_day
-from ..session import checkpoint_root
+from ..session import checkpoint_root, fresh_location
 from . import keyed, ordering
 
 STORED_SCHEMA = StructType([
@@ -201,85 +195,20 @@ class MessageStore:
         return out.drop("_held")
 
 
-class VersionedTable:
-    """A table kept as whole versions ``<root>/v=<n>`` (see module notes)."""
+def write_upserted(incoming: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], path: str,
+                   existing: DataFrame | None = None) -> DataFrame:
+    """Write ``existing`` to ``path`` with the latest incoming row (by ``order``) put in place of each key's old one.
 
-    DONE = "_SUCCESS"
-
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
-        self.spark, self.root, self.base = spark, root.rstrip("/"), base
-
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version}"
-
-    def begun(self) -> list[int]:
-        """Every version that was begun, newest first."""
-        return sorted((int(n[2:]) for n in list_names(self.spark, self.root) if n.startswith("v=")), reverse=True)
-
-    def finished(self, version: int) -> bool:
-        return path_exists(self.spark, f"{self.path(version)}/{self.DONE}")
-
-    def versions(self, above: int = -1) -> list[int]:
-        """The finished versions above a number, oldest first."""
-        return sorted(v for v in self.begun() if v > above and self.finished(v))
-
-    def latest(self, before: int | None = None) -> int | None:
-        """The newest finished version (below ``before`` if given)."""
-        return next((v for v in self.begun() if (before is None or v < before) and self.finished(v)), None)
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The rows of the newest finished version (below ``before`` if given), else the base."""
-        version = self.latest(before)
-        return self.base if version is None else self.spark.read.parquet(self.path(version))
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(version))
-
-    def append(self, df: DataFrame) -> int:
-        """Write ``df`` as a version above all others, unfinished ones included; returns its number."""
-        version = next(iter(self.begun()), -1) + 1
-        df.write.parquet(self.path(version))
-        return version
-
-
-class UpsertTable:
-    """A keyed table under upserts, last write winning (see module notes).
-
-    ``<path>/changes`` holds the rows of each upsert and ``<path>/merged`` the
-    whole table as of an upsert, named by that upsert's number.  ``base`` holds
-    the rows before the first upsert and is never written to.
+    The latest rows are written first: they are worked out once, and where
+    they are few, Spark sees their size and keeps the old table out of a shuffle.
     """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], base: DataFrame | None = None,
-                 merge_after: int = 16):
-        self.spark, self.key, self.base, self.merge_after = spark, list(key), base, merge_after
-        self.changes = VersionedTable(spark, f"{path.rstrip('/')}/changes")
-        self.merged = VersionedTable(spark, f"{path.rstrip('/')}/merged", base=base)
-
-    def pending(self) -> list[int]:
-        """The upserts since the last merge."""
-        merged = self.merged.latest()
-        return self.changes.versions(above=-1 if merged is None else merged)
-
-    def read(self) -> DataFrame | None:
-        """The table with all finished upserts; None before anything was written."""
-        table, pending = self.merged.read(), self.pending()
-        if not pending:
-            return table
-        changes = (self.spark.read.option("basePath", self.changes.root)
-                       .parquet(*[self.changes.path(v) for v in pending]))
-        latest = keyed.last_per_key(changes, self.key, ["v"]).select(*[c for c in changes.columns if c != "v"])
-        if table is None:
-            return latest
-        kept = table.join(latest.select(*self.key), self.key, "left_anti")
-        return kept.select(*latest.columns).unionByName(latest)
-
-    def upsert(self, incoming: DataFrame, order: Sequence[str], columns: Sequence[str]) -> None:
-        """Per key put the latest incoming row (by ``order``) over the stored one.
-
-        Only the incoming rows are read and written.  Every ``merge_after``
-        upserts the table is merged into a new whole version.
-        """
-        version = self.changes.append(keyed.last_per_key(incoming, self.key, order).select(*columns))
-        if len(self.pending()) >= self.merge_after:
-            self.merged.write(self.read(), version)
+    spark = incoming.sparkSession
+    latest = keyed.last_per_key(incoming, keys, order).select(*columns)
+    if existing is None:
+        latest.write.parquet(path)
+    else:
+        changes = fresh_location(spark, "changed_rows")
+        latest.write.parquet(changes)
+        latest = spark.read.schema(latest.schema).parquet(changes)
+        keyed.absent_rows(existing.select(*columns), latest, keys).unionByName(latest).write.parquet(path)
+    return spark.read.schema(latest.schema).parquet(path)

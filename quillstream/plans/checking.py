@@ -87,7 +87,7 @@ def table_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     fields = ("author_id", "created_at", "text", "company", "priority")
     df = decode_payload(tables.enriched_records(spark, tables_dir), fields)
     violation = validate.constraint_violation(
-        F.col("author_id"), times.parse_iso_time(F.col("created_at")), F.col("text"),
+        F.col("author_id"), times.parse_iso_date_time(F.col("created_at")), F.col("text"),
         F.col("company"), F.col("priority"))
     return df.select("record_id", violation.alias("violation"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from .. import profiles
 from ..functions import times
 from ..operators import ordering, publish, reports
-from ..operators.store import MessageStore, VersionedTable
+from ..operators.store import MessageStore, list_names, path_exists
 from ..session import fresh_location
 from ..sources import tables
 from ..sources.tables import FILE_ORDER
@@ -44,10 +45,11 @@ def replay_export(export: DataFrame, root: str, cap: int = 1000, files_per_step:
     last one.  Returns the published records with their ``batch_id``.
     """
     spark = export.sparkSession
-    plan = VersionedTable(spark, f"{root}/planned")
-    if plan.latest() is None:
-        plan.append(plan_batches(export, cap).repartitionByRange("batch_id").sortWithinPartitions("position"))
-    planned = plan.path(plan.latest())
+    plans = [f"{root}/planned/{name}" for name in sorted(list_names(spark, f"{root}/planned"))]
+    planned = next((path for path in plans if path_exists(spark, f"{path}/_SUCCESS")), None)
+    if planned is None:
+        planned = f"{root}/planned/{uuid.uuid4().hex}"
+        plan_batches(export, cap).repartitionByRange("batch_id").sortWithinPartitions("position").write.parquet(planned)
     stream = (spark.readStream.schema(spark.read.parquet(planned).schema)
                    .option("maxFilesPerTrigger", files_per_step).parquet(planned))
     run_available(stream.writeStream.foreachBatch(partial(_publish_step, f"{root}/topic")), f"{root}/checkpoint")

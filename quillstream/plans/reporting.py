@@ -43,7 +43,7 @@ def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_instant(created_at):
     """Event time of a raw message: export forms first, then ISO forms."""
-    return F.coalesce(times.parse_source_time(created_at), times.parse_iso_time(created_at))
+    return F.coalesce(times.parse_source_time(created_at), times.parse_iso_date_time(created_at))
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

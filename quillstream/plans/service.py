@@ -36,7 +36,8 @@ def response_report(stored: DataFrame) -> DataFrame:
     the reply to a message is the earliest later one in the other direction.
     """
     sender = F.translate("author_id", string.ascii_uppercase, string.ascii_lowercase)
-    accounts = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(MENTION), 1))
+    mentions = F.regexp_extract_all("text", F.lit(MENTION), 1)
+    accounts = F.array_distinct(F.transform(mentions, F.lower))
     sent = (stored.select(sender.alias("sender"), F.explode(accounts).alias("account"), "priority",
                           F.unix_micros("created_at").alias("at"))
                   .where(F.col("sender") != F.col("account"))

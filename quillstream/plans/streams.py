@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.payload import decode_payload
 from ..operators import ordering, publish
-from ..operators.store import MessageStore, UpsertTable, VersionedTable
+from ..operators.store import MessageStore
 from ..session import fresh_location
 from ..sources import tables
 from ..sources.tables import ARRIVAL_ORDER
@@ -23,7 +23,7 @@ from ..streaming import delivery, jobs
 from ..streaming.runner import run_available
 from .archives import event_minute_rows, read_event_archive, write_event_archive
 from .reporting import LATEST_COLUMNS
-from .stores import PROTOTYPE_COLUMNS, by_id_table, prototype_table
+from .stores import complete_typed, write_posts, write_prototype_table
 
 
 def _parquet_sink(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame:
@@ -124,22 +124,19 @@ def enrich_raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _topic_read_back(spark, f"{root}/topic", jobs.ENRICHED_OUT).drop("record_id")
 
 
-def _typed_rows(batch: DataFrame) -> DataFrame:
-    df = jobs.decoded_typed(batch, keep=("record_id", *ARRIVAL_ORDER))
-    return df.dropna(subset=["tweet_id", "author_id", "text"])
+def _keep_typed(path: str, batch: DataFrame, batch_id: int) -> None:
+    delivery.append_once(complete_typed(batch), path, batch_id)
 
 
 def clean_upsert_typed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The by-id table after streaming the raw topic's complete typed records."""
-    root = fresh_location(spark, "by_id_stream")
-    table = by_id_table(spark, f"{root}/table", base=tables.posts_by_id(spark, tables_dir))
-    write = partial(_upsert_by_id, table)
-    run_available(_raw_stream(spark, tables_dir).writeStream.foreachBatch(write), f"{root}/checkpoint")
-    return table.read()
-
+    """The by-id table after streaming the raw topic's complete typed records.
 
-def _upsert_by_id(table: UpsertTable, batch: DataFrame, batch_id: int) -> None:
-    delivery.upsert_batch(batch, table, _typed_rows, tables.BY_ID_COLUMNS)
+    Micro-batches only add their records; one upsert at the end of the run makes the table.
+    """
+    root = fresh_location(spark, "by_id_stream")
+    run_available(_raw_stream(spark, tables_dir).writeStream.foreachBatch(partial(_keep_typed, f"{root}/arrived")),
+                  f"{root}/checkpoint")
+    return write_posts(tables.posts_by_id(spark, tables_dir), spark.read.parquet(f"{root}/arrived"), f"{root}/table")
 
 
 FEED_FIELDS = ("author_id", "created_at", "text", "text_length", "company", "priority")
@@ -151,25 +148,31 @@ def _keyed_rows(rows: DataFrame) -> DataFrame:
     keyed_rows = rows.where(F.col("author_id").isNotNull() & F.col("created_at").isNotNull())
     return keyed_rows.select(*[F.col(c).alias("tweet_text" if c == "text" else c) for c in (
         "author_id", "created_at", "text", "text_length", "company", "priority", "processed_at",
-        "broker_time", "feed_partition", "partition_offset", "record_id")])
+        *ARRIVAL_ORDER)])
 
 
 def fan_out_batch(root: str, batch: DataFrame, batch_id: int) -> None:
     """Feed the keyed table, the event-minute archive and the feed topic from one read.
 
-    The labelled rows are written once under ``labelled``, from where every sink takes them.
+    The labelled rows are written once under ``labelled``, from where every
+    sink takes them: the archive and the topic batch by batch, the keyed table
+    when the run ends.
     """
     delivery.append_once(jobs.fan_out_rows(batch, clock=delivery.batch_clock()), f"{root}/labelled", batch_id)
     rows = batch.sparkSession.read.parquet(f"{root}/labelled/batch={batch_id}")
-    table = prototype_table(rows.sparkSession, f"{root}/table")
-    delivery.upsert_batch(rows, table, _keyed_rows, PROTOTYPE_COLUMNS)
     write_event_archive(event_minute_rows(rows), f"{root}/archive", batch_id)
     delivery.append_once(jobs.as_topic(rows, FEED_FIELDS, explicit_nulls=True), f"{root}/topic", batch_id)
 
 
-def run_fan_out(spark: SparkSession, raw_topic: DataFrame, root: str) -> None:
-    """Stream a raw topic into the three prototype sinks under ``root``."""
+def run_fan_out(spark: SparkSession, raw_topic: DataFrame, root: str) -> DataFrame:
+    """Stream a raw topic into the three prototype sinks under ``root``; returns the keyed table."""
     run_available(raw_topic.writeStream.foreachBatch(partial(fan_out_batch, root)), f"{root}/checkpoint")
+    return fan_out_table(spark, root)
+
+
+def fan_out_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the keyed table of all rows that the micro-batches under ``root`` labelled."""
+    return write_prototype_table(_keyed_rows(spark.read.parquet(f"{root}/labelled")), fresh_location(spark, "prototype_table"))
 
 
 def fan_out_three_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,8 +185,7 @@ def fan_out_three_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fan_out_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows each of the three sinks holds after one streaming read."""
     root = fresh_location(spark, "fan_out")
-    run_fan_out(spark, _raw_stream(spark, tables_dir), root)
-    table = prototype_table(spark, f"{root}/table").read()
+    table = run_fan_out(spark, _raw_stream(spark, tables_dir), root)
     counts = [("table", table), ("archive", read_event_archive(spark, f"{root}/archive")),
               ("topic", spark.read.parquet(f"{root}/topic"))]
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("sink"), "rows") for name, df in counts]
@@ -215,14 +217,10 @@ def live_company_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_location(spark, "live_stats")
     base = tables.stored_messages(spark, tables_dir)
     store = MessageStore(spark, f"{root}/stored_messages", base=base)
-    report = VersionedTable(spark, f"{root}/report", base=delivery.report_state(base))
-    write = partial(_live_batch, store, report)
+    delivery.begin_report(base, f"{root}/report")
+    write = partial(delivery.live_report_batch, store=store, report_path=f"{root}/report")
     run_available(_enriched_stream(spark, tables_dir).writeStream.foreachBatch(write), f"{root}/checkpoint")
-    return delivery.report_from_state(report.read())
-
-
-def _live_batch(store: MessageStore, report: VersionedTable, batch: DataFrame, batch_id: int) -> None:
-    delivery.live_report_batch(batch, batch_id, store, report)
+    return delivery.current_report(spark, f"{root}/report")
 
 
 def consume_into_store(spark: SparkSession, enriched_topic: DataFrame, root: str, store: MessageStore,
@@ -278,17 +276,17 @@ def latest_on_stream(spark: SparkSession, enriched_topic: DataFrame, out_path: s
                      n: int = 15) -> None:
     """Keep the ``n`` newest decodable enriched messages current on a stream.
 
-    Each micro-batch's own top ``n`` is merged with the previous top ``n``
-    (at most ``2n`` rows) and written as a new version, so the state never
-    grows with the stream.
+    Each micro-batch's own top ``n`` is merged with that of the batch before
+    (at most ``2n`` rows) and written to the batch's own folder under
+    ``out_path``; the newest batch there holds the current list.
     """
-    table = VersionedTable(spark, out_path)
     keep = ("record_id", *ARRIVAL_ORDER)
     order = [F.col(c).desc() for c in ARRIVAL_ORDER]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_payload(batch, LATEST_COLUMNS, keep=keep).orderBy(*order).limit(n)
-        previous = table.read(before=batch_id)
-        merged = decoded if previous is None else decoded.unionByName(previous.drop("rank"))
-        table.write(ordering.top_rows(merged, order, n).withColumn("rank", F.col("rank").cast("int")), batch_id)
+        if batch_id:
+            decoded = decoded.unionByName(spark.read.parquet(f"{out_path}/batch={batch_id - 1}").drop("rank"))
+        latest = ordering.top_rows(decoded, order, n).withColumn("rank", F.col("rank").cast("int"))
+        delivery.append_once(latest, out_path, batch_id)
     run_available(enriched_topic.writeStream.foreachBatch(write), checkpoint)

@@ -11,9 +11,9 @@ from quillstream.streaming.runner import run_available
 
 def test_only_whole_json_objects_decode(spark):
     # Payloads made up for the test.
-    good = ['{"author_id":"a"}', '{"author_id":5} ', '{}']
+    good = ['{"author_id":"a"}', '{"author_id":5} ', '{}', '{"author_id":"a","author_id":"b"}']
     bad = ['{"author_id":"a"} junk', '{"author_id":"a"}{"author_id":"b"}', '{"author_id":"a"},{}', "{'author_id':'a'}", '{"author_id":NaN}',
-           "[1]", "{oops", '""', None]
+           "[1]", "null", "[{}]", "{}] junk", "{oops", '""', None]
     df = spark.createDataFrame([(p,) for p in good + bad], "payload string")
     decoded = {r.payload for r in parse_payload(df, ["author_id"]).where("decodable").collect()}
     assert decoded == set(good)

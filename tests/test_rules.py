@@ -104,6 +104,12 @@ def test_parse_iso_time(spark, value, expected):
     assert one_column(spark, [value], times.parse_iso_time) == [expected]
 
 
+def test_a_date_alone_is_no_date_time(spark):
+    values = ["2024-01-02", "2024-01-02Z", "2024-01-02+02:00", "2024-01-02T03:04", "2024-01-02 03:04:05Z"]
+    assert one_column(spark, values, times.parse_iso_date_time) == [
+        None, None, None, naive(2024, 1, 2, 3, 4), naive(2024, 1, 2, 3, 4, 5)]
+
+
 def test_event_and_typed_times(spark):
     assert one_column(spark, ["2024-01-02 03:04:05", "2024-01-02T03:04:05", "2024-01-02 03:04:05.1"],
                       times.parse_event_time) == [naive(2024, 1, 2, 3, 4, 5), None, None]

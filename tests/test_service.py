@@ -33,6 +33,7 @@ def stored(spark, small_tables):
             message(4, "ann", NOON + 2 * minute, "@help still waiting", "LOW"),
             message(5, "help", NOON, "@help @ann note to self"),
             message(6, "bob", NOON, "@@Help été ÉTÉ été", processed=NOON - minute)]
+    talk.append(message(7, "bob", NOON, "@\u0130stanbul is no account, nor is @\u212aim"))
     surge = [message(10 + i, f"s{i}", NOON + i * dt.timedelta(seconds=1), "parcel Parcel lost",
                      company=None, processed=NOON + dt.timedelta(seconds=3 * i, microseconds=i)) for i in range(9)]
     given = tables.stored_messages(spark, small_tables)
@@ -66,7 +67,7 @@ def test_replies_are_the_earliest_later_mention_back(stored, rows):
                              sum(r["priority"] == "HIGH" for _, r in received), len(waits), mean and pytest.approx(mean))
     got = {r[0]: tuple(r[1:]) for r in service.response_report(stored).collect()}
     assert got == expected
-    assert got["help"][3] == 2 and got["ann"][0] == 3
+    assert got["help"][3] == 2 and got["ann"][0] == 3 and not {"i", "k", "kim"} & got.keys()
 
 
 def test_latency_percentiles_are_exact(stored, rows):

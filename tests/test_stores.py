@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from quillstream.operators import keyed, publish
-from quillstream.operators.store import MessageStore, UpsertTable, VersionedTable
+from quillstream.operators.store import MessageStore, write_upserted
 from quillstream.session import fresh_location
 from quillstream.plans.stores import backfill
 
@@ -72,32 +71,14 @@ def test_upsert_last_wins_and_is_repeatable(spark):
     existing = spark.createDataFrame([("1", "old", "a", T0), ("2", "keep", "b", None)], POST)
     incoming = spark.createDataFrame(
         [("1", "mid", "a", None, T0, 0, 1), ("1", "new", "", T0, T0, 0, 2), ("3", "x", " ", None, T0, 1, 0)], ARRIVED)
-    table = UpsertTable(spark, fresh_location(spark, "upserts"), ["tweet_id"], base=existing)
-    table.upsert(incoming, ARRIVAL, POST_COLUMNS)
-    once = by_id(table.read())
-    assert once["1"][1:3] == ("new", "") and once["2"][1] == "keep" and once["3"][2] == " "
-    table.upsert(incoming, ARRIVAL, POST_COLUMNS)
-    assert by_id(table.read()) == once
-    assert table.read().columns == list(POST_COLUMNS)
-
-
-def test_upserts_merge_and_survive_an_interrupted_write(spark):
-    path = fresh_location(spark, "upserts")
-    expected = {}
-    for step in range(5):
-        table = UpsertTable(spark, path, ["tweet_id"], merge_after=2)
-        changed = [] if step == 0 else [(str(i), f"t{step}", "a", None, T0, 0, i) for i in range(step, 8, step)]
-        table.upsert(spark.createDataFrame(changed, ARRIVED), ARRIVAL, POST_COLUMNS)
-        expected |= {row[0]: row[:4] for row in changed}
-        # What a write that stopped midway leaves behind: a folder without its end marker.
-        stopped = table.changes.append(spark.createDataFrame([("1", "half written", "a", None)], POST))
-        _remove_marker(table.changes.path(stopped))
-        assert by_id(table.read()) == expected
-    assert table.merged.versions() and len(table.pending()) < 2
-
-
-def _remove_marker(folder):
-    Path(folder.removeprefix("file:"), "_SUCCESS").unlink()
+
+    def upsert(table):
+        return write_upserted(incoming, ["tweet_id"], ARRIVAL, POST_COLUMNS, fresh_location(spark, "upserts"), table)
+    once = upsert(existing)
+    rows = by_id(once)
+    assert rows["1"][1:3] == ("new", "") and rows["2"][1] == "keep" and rows["3"][2] == " "
+    assert by_id(upsert(once)) == rows and once.columns == list(POST_COLUMNS)
+    assert by_id(upsert(None)).keys() == {"1", "3"}
 
 
 def test_ids_grow_by_the_rows_added(spark):
@@ -117,17 +98,6 @@ def test_second_publish_takes_new_record_ids(spark):
     assert records.select("feed_partition", "partition_offset").distinct().count() == 40
 
 
-def test_versioned_table_rewrites_a_replayed_version(spark):
-    table = VersionedTable(spark, fresh_location(spark, "versions"))
-    assert table.read() is None
-    df = spark.range(3)
-    table.write(df, 0)
-    table.write(df.where("id > 0"), 1)
-    table.write(df.where("id > 0"), 1)
-    assert table.versions() == [0, 1]
-    assert table.read().count() == 2 and table.read(before=1).count() == 3
-
-
 def test_backfill_twice_changes_nothing(spark):
     # Made-up export rows: a repeat, a second spelling of one instant, bad rows.
     rows = [("u1", "Tue Jan 02 03:04:05 +0000 2024", "first text", "f1.csv", 2),

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quillstream.operators import reports
-from quillstream.operators.store import MessageStore, VersionedTable
+from quillstream.operators.store import MessageStore
 from quillstream.plans import streams
 from quillstream.plans.archives import read_event_archive
-from quillstream.plans.stores import enriched_candidates, prototype_table
+from quillstream.plans.stores import enriched_candidates
 from quillstream.session import fresh_location
 from quillstream.sources.topics import TOPIC_SCHEMA, file_topic_stream
 from quillstream.streaming import delivery, jobs
@@ -142,7 +142,7 @@ def test_fan_out_batch_replay_keeps_counts(spark):
     batch = topic(spark, RAW)
     for _ in range(2):
         streams.fan_out_batch(root, batch, 0)
-    table = prototype_table(spark, f"{root}/table").read()
+    table = streams.fan_out_table(spark, root)
     assert table.count() == 4
     assert read_event_archive(spark, f"{root}/archive").count() == 6
     assert spark.read.parquet(f"{root}/topic").count() == 6
@@ -153,12 +153,12 @@ def test_fan_out_batch_replay_keeps_counts(spark):
 def test_live_report_equals_batch_report(spark):
     root = fresh_location(spark, "live")
     store = MessageStore(spark, f"{root}/store")
-    report = VersionedTable(spark, f"{root}/report", base=delivery.report_state(store.read()))
-    for i, part in enumerate((ENRICHED[:2], ENRICHED[2:])):
-        delivery.live_report_batch(topic(spark, part, start=10 * i), i, store, report)
-    live = rows(delivery.report_from_state(report.read()), ["company", "total_tweets", "high_priority_count"])
-    batch = rows(reports.company_stats(store.read()), ["company", "total_tweets", "high_priority_count"])
-    assert live == batch
+    delivery.begin_report(store.read(), f"{root}/report")
+    parts = (ENRICHED[:2], ENRICHED[2:])
+    for i in (0, 1, 1):     # the second batch is replayed after it was stored
+        delivery.live_report_batch(topic(spark, parts[i], start=10 * i), i, store, f"{root}/report")
+        live = rows(delivery.current_report(spark, f"{root}/report"), ["company", "total_tweets", "high_priority_count"])
+        assert live == rows(reports.company_stats(store.read()), ["company", "total_tweets", "high_priority_count"])
 
 
 def test_uniqueness_estimate_close_to_exact(spark):
@@ -192,7 +192,8 @@ def test_latest_on_stream_equals_batch_top(spark):
     land_in_parts(spark, payloads, f"{root}/topic", parts=4)
     streams.latest_on_stream(spark, file_topic_stream(spark, f"{root}/topic", max_files_per_trigger=1),
                              f"{root}/out", f"{root}/ck")
-    got = VersionedTable(spark, f"{root}/out").read()
+    batches = spark.read.parquet(f"{root}/out")
+    got = batches.where(F.col("batch") == batches.agg(F.max("batch")).first()[0])
     order = [F.col(c).desc() for c in ("broker_time", "feed_partition", "partition_offset")]
     batch = ordering.top_rows(decode_payload(spark.read.parquet(f"{root}/topic"), LATEST_COLUMNS,
                                              keep=("record_id", "broker_time", "feed_partition", "partition_offset")),

@@ -72,13 +72,14 @@ def text_slices(column: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[in
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = FOLDED_CODES
+def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = FOLDED_CODES, separator: np.ndarray = SEPARATOR
                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of every word, its start byte, and each row's range of words.
 
-    Row ``r`` owns words ``bounds[r]`` to ``bounds[r + 1]``.
+    Row ``r`` owns words ``bounds[r]`` to ``bounds[r + 1]``.  ``separator`` tells
+    which bytes lie between words; their codes are 0.
     """
-    gap = SEPARATOR[data]
+    gap = separator[data]
     begins = ~gap
     begins[1:] &= gap[:-1]
     firsts = offsets[:-1][offsets[:-1] < offsets[1:]]

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_location
 from ..sources.tables import read_table
-from . import (embedding_dedup, fingerprints, language_id, minhash_dedup, mixing, pieces, quality, sharding,
-               substring_dedup, toxicity)
+from . import (embedding_dedup, fingerprints, language_id, minhash_dedup, mixing, pieces, quality, ranked_search,
+               sharding, substring_dedup, toxicity, web_archive, whitening)
 
 SHARDS = 24
 LINK_PERCENT = 85
@@ -97,3 +97,26 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score of every document, learned from rules of thumb."""
     docs = documents(spark, tables_dir)
     return quality.score_quality(docs, quality.train_quality(docs))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings along their eight main components, at unit variance."""
+    white = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    found = F.explode(F.arrays_zip("whitened", "explained", F.sequence(F.lit(1), F.size("whitened")).alias("component")))
+    return white.filter(F.size("whitened") > 0).select("*", found.alias("found")).select(
+        "vec_id", "found.component", "n", F.col("deviation").try_cast("long").alias("deviation"), "found.whitened",
+        "found.explained", "identity_error")
+
+
+def rank_benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see what the corpus gives away."""
+    return ranked_search.search(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as web archives and read them back through the capture index."""
+    pages = read_table(spark, tables_dir, "pages")
+    captures = web_archive.write_archives(pages, fresh_location(spark, "web_archives"))
+    directory = web_archive.build_index(captures, fresh_location(spark, "capture_index"))
+    records = web_archive.read_records(web_archive.look_up(directory, pages), with_payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

@@ -6,6 +6,10 @@ an inverted list of the vectors that name it, and two vectors are compared
 only when they share enough pivots.  Every such pair is verified by its cosine
 in double precision.
 
+Pivots are chosen and named by directions from the vectors' mean.  Embeddings
+often have a strong direction in common; seen from the origin they would all
+name the same few pivots.
+
 Equal vectors are folded into one weighted row first.  An inverted list longer
 than a block is cut into blocks that are compared two by two in separate
 tasks; what leaves a task is a link count per vector and enough links to
@@ -32,11 +36,18 @@ BLOCK = 512
 MOST_PIVOTS = 1 << 15
 
 
-def choose_pivots(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
-    """A seeded sample of up to ``count`` unit vectors, no two of them close to each other."""
+def directions(points: np.ndarray, centre: np.ndarray | float = 0.0) -> np.ndarray:
+    """Unit vectors from the centre to each point's own unit vector; a point in the centre keeps the zero vector."""
+    apart = points / np.linalg.norm(points, axis=1, keepdims=True) - centre
+    return apart / np.maximum(np.linalg.norm(apart, axis=1, keepdims=True), 1e-12)
+
+
+def choose_pivots(vectors: DataFrame, count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of a seeded sample, and up to ``count`` directions from it, no two of them close to each other."""
     sample = vectors.orderBy(F.xxhash64(F.lit(seed), "rep")).limit(2 * count).select("vector").toPandas()
     points = np.stack(sample.vector.to_numpy()).astype(np.float64)
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    centre = directions(points).mean(axis=0)
+    points = directions(points, centre)
     kept = np.zeros((0, points.shape[1]))
     for at in range(0, len(points), 256):
         fresh = points[at:at + 256]
@@ -44,20 +55,20 @@ def choose_pivots(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
             fresh = fresh[(fresh @ kept.T).max(axis=1) < 0.8]
         near = np.tril(fresh @ fresh.T, -1) >= 0.8
         kept = np.concatenate([kept, fresh[~near.any(axis=1)]])
-    return kept[:count]
+    return centre, kept[:count]
 
 
-def _inverted(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+def _inverted(vectors: DataFrame, centre: np.ndarray, pivots: np.ndarray) -> DataFrame:
     """``rep, weight, vector, named`` where ``named`` lists the nearest pivots, nearest first."""
     def rows(batches):
         for batch in batches:
             lists = batch.column(2)
             points = np.asarray(lists.flatten()).reshape(len(lists), -1)
-            points = points / np.linalg.norm(points, axis=1, keepdims=True)
+            points = directions(points)
             count = min(NAMED_PIVOTS, len(pivots))
             near = np.zeros((0, count), np.int32)
             for at in range(0, len(points), 1024):
-                cosine = points[at:at + 1024] @ pivots.T
+                cosine = directions(points[at:at + 1024], centre) @ pivots.T
                 some = np.argpartition(-cosine, count - 1, axis=1)[:, :count]
                 order = np.argsort(-np.take_along_axis(cosine, some, 1), axis=1, kind="stable")
                 near = np.concatenate([near, np.take_along_axis(some, order, 1).astype(np.int32)])
@@ -100,14 +111,15 @@ def _compare(min_cosine: float):
 
 
 def near_vectors(table: DataFrame, *, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = 0.95,
-                 seed: int = 5) -> DataFrame:
+                 exact: bool = False, seed: int = 5) -> DataFrame:
     """Link vectors whose cosine is at least ``min_cosine`` and group them.
 
     Returns one row per vector: ``vec_id, n_links, component_id, kept``; the
     smallest id of a component is kept.  Null or zero vectors and those with
     null or non-finite components link with nothing; so do vectors whose
     length differs from most.  Ids are unique integers.  The index finds pairs
-    that share pivots, which nearly all pairs of that cosine do.
+    that share pivots, which nearly all pairs of that cosine do; ``exact``
+    compares all pairs instead, which takes quadratic time.
     """
     vector = F.col("vector")
     table = table.select(F.col(id_col).cast("long").alias("vec_id"),
@@ -126,8 +138,8 @@ def near_vectors(table: DataFrame, *, id_col: str = "vec_id", vector_col: str =
                       .agg(F.min("vec_id").alias("rep"), F.count("*").alias("weight"), F.first("vector").alias("vector")),
                       "vector_classes")
     count = classes.count()
-    pivots = choose_pivots(classes, min(MOST_PIVOTS, max(32, 4 * math.isqrt(count))), seed)
-    listed = written(_inverted(classes, pivots), "pivot_lists")
+    centre, pivots = choose_pivots(classes, 1 if exact else min(MOST_PIVOTS, max(32, 4 * math.isqrt(count))), seed)
+    listed = written(_inverted(classes, centre, pivots), "pivot_lists")
     entries = listed.select("*", F.explode("named").alias("pivot"))
     blocks = listed.select(F.explode("named").alias("pivot")).groupBy("pivot").agg(
         F.ceil(F.count("*") / BLOCK).alias("blocks"))

@@ -142,12 +142,20 @@ def train_tagger(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     Rare languages are learned as well as common ones.  Of each document, ``SAMPLE_CHARS`` characters from a random place go to the driver.
     Rows without a language or text are left out; with none left there is no model.
+
+    The sample holds the smallest hashes of each language.  Its documents are
+    counted first, and only hashes small enough to be among twice the wanted
+    number are sorted, so that what is shuffled does not grow with the table.
     """
     order = F.xxhash64(F.lit(seed), id_col)
+    # From -2**63 on, the part of all hashes that leaves about twice the sample of a language.
+    limit = F.when(F.col("held") > 2 * sample_docs, (4.0 * sample_docs / F.col("held") - 1) * 2.0 ** 63).otherwise(2.0 ** 63)
+    counts = labelled.groupBy(F.col(lang_col).alias("lang")).agg(F.count("*").alias("held")).select("lang", limit.alias("limit"))
     place = F.pmod(order, F.greatest(F.length(text_col) - SAMPLE_CHARS, F.lit(0)) + 1).cast("int")
     rows = (labelled.filter(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
                     .select(order.alias("order"), F.substring(F.col(text_col), place + 1, F.lit(SAMPLE_CHARS)).alias("text"),
                             F.col(lang_col).alias("lang"))
+                    .join(F.broadcast(counts), "lang").filter(F.col("order") <= F.col("limit"))      # one row per language
                     .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text")))
                     .filter(F.col("place") <= sample_docs).orderBy("order", "text").collect())
     return fit_tagger([r.text.encode() for r in rows], [r.lang for r in rows], seed=seed) if rows else None

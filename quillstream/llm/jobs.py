@@ -18,6 +18,8 @@ from . import (embedding_dedup, fingerprints, language_id, minhash_dedup, mixing
 
 SHARDS = 24
 LINK_PERCENT = 85
+#: Words of a repeated run; with segments of 12 words at both ends, every repeated passage of 50 words holds one.
+PASSAGE_WORDS = 25
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -63,7 +65,8 @@ def link_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the passages that occurred before."""
-    return substring_dedup.remove_repeated_passages(documents(spark, tables_dir)).select("doc_id", "text", "removed_sentences")
+    cut = substring_dedup.remove_repeated_passages(documents(spark, tables_dir), min_words=PASSAGE_WORDS)
+    return cut.select("doc_id", "text", "removed_sentences")
 
 
 def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,7 +116,10 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
     earlier document ends up empty.  Texts too short for a run, empty and null
     texts, and rows with a null id stay as they are.  Ids are unique integers.
     """
-    docs = docs.drop("removed_sentences", "_runs", "_doc")
+    docs = docs.drop("removed_sentences")
+    names = docs.columns
+    docs = docs.toDF(*[f"column_{i}" for i in range(len(names))])       # none that is added below
+    id_col, text_col = docs.columns[names.index(id_col)], docs.columns[names.index(text_col)]
 
     def hashed(batches):
         for batch in batches:
@@ -153,4 +156,4 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
             yield from table.append_column("removed_sentences", pa.array(counts)).to_batches()
 
     marked = docs.join(cuts, F.col(id_col).cast("long") == F.col("_doc"), "left").select(*docs.columns, "_runs")
-    return marked.mapInArrow(cut, schema)
+    return marked.mapInArrow(cut, schema).toDF(*names, "removed_sentences")

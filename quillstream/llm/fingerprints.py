@@ -65,14 +65,14 @@ def syncmers(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mix(whole), at
 
 
-def fingerprint(text: str) -> np.ndarray:
-    """Up to ``ANCHORS`` rows of (hash, position), the smallest hashes first."""
+def fingerprint(text: str, anchors: int | None = ANCHORS) -> np.ndarray:
+    """Up to ``anchors`` rows (None: all) of hash and position, the smallest hashes first."""
     hashes, at = syncmers(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"))
     hashes, first = np.unique(hashes >> np.uint64(32), return_index=True)
-    return np.stack([hashes[:ANCHORS], at[first[:ANCHORS]]], axis=1).astype("<u4") if len(at) else _EMPTY
+    return np.stack([hashes[:anchors], at[first[:anchors]]], axis=1).astype("<u4") if len(at) else _EMPTY
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
+def likeness(a: np.ndarray, b: np.ndarray, anchors: int | None = ANCHORS) -> float:
     """Share of the smallest anchors of both that match in hash and place, 0 to 1."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
@@ -80,9 +80,9 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     if not len(both):
         return 0.0
     size = len(a) + len(b) - len(both)
-    if size > ANCHORS:
-        size = ANCHORS
-        near = both <= np.union1d(a[:, 0], b[:, 0])[ANCHORS - 1]
+    if anchors and size > anchors:
+        size = anchors
+        near = both <= np.union1d(a[:, 0], b[:, 0])[anchors - 1]
         in_a, in_b = in_a[near], in_b[near]
         if not len(in_a):
             return 0.0
@@ -118,13 +118,15 @@ def _with_next(docs: DataFrame) -> DataFrame:
                 .sortWithinPartitions("in_range", "borrowed", F.desc_nulls_last("doc_id")))
 
 
-def fingerprint_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def fingerprint_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
+                          anchors: int | None = ANCHORS) -> DataFrame:
     """Fingerprint every document, and compare it with an edited copy and with its neighbour.
 
     The edited copy ends in the beginning of the next document by descending
     id (after the last: the first).  Returns ``doc_id, n_chars, edited_sha256,
     fingerprint, edited_fingerprint, near_edited, near_next``; fingerprints are
-    hexadecimal.  Ids are unique integers; a row with a null id has another
+    hexadecimal.  Fingerprints hold up to ``anchors`` anchors, a fair sample
+    of all of a long text's, or every one for None.  Ids are unique integers; a row with a null id has another
     such row or an empty text as its next.  A null text is empty, an empty
     text has an empty fingerprint, and two empty ones are alike.  Other columns
     are ignored.
@@ -135,9 +137,9 @@ def fingerprint_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     def compare(held, text, mark):
         doc_id, _, own, own_mark = held
         edited = spliced(own, text)
-        edited_mark = fingerprint(edited)
+        edited_mark = fingerprint(edited, anchors)
         return (doc_id, len(own), hashlib.sha256(edited.encode()).hexdigest(), own_mark.tobytes().hex(),
-                edited_mark.tobytes().hex(), likeness(own_mark, edited_mark), likeness(own_mark, mark))
+                edited_mark.tobytes().hex(), likeness(own_mark, edited_mark, anchors), likeness(own_mark, mark, anchors))
 
     def rows(batches):
         held = None
@@ -145,7 +147,7 @@ def fingerprint_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col:
             done = []
             for doc_id, text, borrowed, group in zip(*(c.to_pylist() for c in batch.columns)):
                 text = text or ""
-                mark = fingerprint(text)
+                mark = fingerprint(text, anchors)
                 if held:
                     same = held[1] == group
                     done.append(compare(held, text if same else "", mark if same else _EMPTY))

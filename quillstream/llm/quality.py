@@ -150,6 +150,7 @@ def _fit_scorer(shares: np.ndarray, good: np.ndarray, steps: int = 400, rate: fl
 def train_quality(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = SAMPLE_DOCS,
                   seed: int = 17) -> QualityModel:
     """Weigh the labellers on all documents, then fit the scorer on a seeded sample of them."""
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     def count(batches):
         total = np.zeros(3 ** len(LABELLERS), np.int64)
         for batch in batches:
@@ -159,7 +160,7 @@ def train_quality(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["pattern", "n"])
 
     counts = np.zeros(3 ** len(LABELLERS))
-    for pattern, n in (docs.select(text_col).mapInArrow(count, "pattern long, n long")
+    for pattern, n in (docs.select("text").mapInArrow(count, "pattern long, n long")
                            .groupBy("pattern").agg(F.sum("n")).collect()):
         counts[pattern] = n
     posteriors = pattern_posteriors(counts, len(LABELLERS))
@@ -173,9 +174,9 @@ def train_quality(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
                 yield pa.RecordBatch.from_arrays([pa.array(pattern_number(votes(data, offsets))),
                                                   pa.array([r.tobytes() for r in shares], pa.binary())], ["pattern", "shares"])
 
-    chosen = (docs.filter(F.length(text_col) > 0).select(F.col(id_col).alias("_id"))
+    chosen = (docs.filter(F.length("text") > 0).select(F.col("doc_id").alias("_id"))
                   .orderBy(F.xxhash64(F.lit(seed), "_id"), "_id").limit(sample_docs))
-    sample = written(docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(text_col)     # sample_docs rows
+    sample = written(docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text")     # sample_docs rows
                          .mapInArrow(features, "pattern long, shares binary"), "quality_sample").toPandas()
     if not len(sample):
         return QualityModel(posteriors, np.zeros(BUCKETS), 0.0)

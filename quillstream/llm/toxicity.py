@@ -224,23 +224,26 @@ class ToxicityModel:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", sample_docs: int = SAMPLE_DOCS, seed: int = 13) -> ToxicityModel:
+                   label_col: str = "toxic", sample_docs: int = SAMPLE_DOCS, most_features: int = MOST_FEATURES,
+                   seed: int = 13) -> ToxicityModel:
     """Fit the letter statistics on all texts and the scorer on a seeded sample of the labelled ones.
 
     ``labels`` holds ids with a label of 0 or 1; rows without either are left
     out.  Up to ``sample_docs`` of each label are drawn, so that rare toxic
     texts are not missed, and count for as many as they were drawn from.
-    Without toxic examples every text gets the same low score.
+    Without toxic examples every text gets the same low score.  Of the telling
+    features, the ``most_features`` that the most toxic texts hold are used.
     """
-    triples = letter_triples(docs, text_col)
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    triples = letter_triples(docs, "text")
     labels = (labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
                     .select(F.col(id_col).alias("_id"), (F.col(label_col).cast("int") > 0).cast("int").alias("_label")))
     total = dict(labels.groupBy("_label").count().collect())
     drawn_from = [max(total.get(label, 0) / sample_docs, 1.0) for label in (0, 1)]
     harmless, toxic = (labels.filter(F.col("_label") == label).orderBy(F.xxhash64(F.lit(seed), "_id"), "_id").limit(sample_docs)
                        for label in (0, 1))
-    rows = written(docs.join(F.broadcast(harmless.union(toxic)), F.col(id_col) == F.col("_id"))      # at most 2 * sample_docs rows
-                       .select(F.col("_id").cast("long").alias("doc_id"), F.col(text_col).alias("text"), "_label"),
+    rows = written(docs.join(F.broadcast(harmless.union(toxic)), F.col("doc_id") == F.col("_id"))      # at most 2 * sample_docs rows
+                       .select("doc_id", "text", "_label"),
                    "labelled_sample")
     kept = docs.sparkSession.createDataFrame([(i,) for i in without_copies(rows.select("doc_id", "text"))], "doc_id long")
     rows = rows.join(F.broadcast(kept), "doc_id").select("text", "_label")
@@ -273,7 +276,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id"
     weighed = counted.join(F.broadcast(as_common), "n").filter((part > share) & (surprise >= F.log(F.col("as_common") / BY_CHANCE))).select(
         "feature", (F.col("toxic") * drawn_from[1]).alias("toxic"), ((F.col("n") - F.col("toxic")) * drawn_from[0]).alias("harmless"))
     chosen = written(weighed.filter(F.col("toxic") >= MIN_SHARE * (F.col("toxic") + F.col("harmless")))
-                     .orderBy(F.desc("toxic"), "feature").limit(MOST_FEATURES), "toxic_features").toPandas()
+                     .orderBy(F.desc("toxic"), "feature").limit(most_features), "toxic_features").toPandas()
     hashes = chosen.feature.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     weights = np.log((chosen.toxic + 0.5) / (chosen.harmless + 0.5)).to_numpy(np.float64)[order]

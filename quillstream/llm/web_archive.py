@@ -29,6 +29,7 @@ import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from contextlib import closing
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -173,7 +174,7 @@ def build_index(captures: DataFrame, folder: str) -> DataFrame:
         store.create_dir(place, recursive=True)
         name, held, offset = f"{uuid.uuid4().hex}.cdxj.gz", [], 0
         with closing(store.open_output_stream(f"{place}/{name}", compression=None)) as out:
-            for batch in [*batches, None]:
+            for batch in chain(batches, [None]):
                 held += batch.to_pylist() if batch else []
                 while len(held) >= (lines if batch else 1):
                     block, held = held[:lines], held[lines:]

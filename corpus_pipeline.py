@@ -43,9 +43,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that occurred before; documents that held nothing else go."""
-    names = {name: f"column_{i}" for i, name in enumerate(docs.columns)}    # none that the operator uses itself
+    names = {name: f"column_{i}" for i, name in enumerate(docs.columns)}    # the documents may have a column removed_sentences
     text = names["text"]
-    cut = substring_dedup.remove_repeated_passages(docs.toDF(*names.values()), id_col=names["doc_id"], text_col=text)
+    cut = substring_dedup.remove_repeated_passages(docs.toDF(*names.values()), id_col=names["doc_id"], text_col=text,
+                                                   min_words=jobs.PASSAGE_WORDS)
     left = cut.filter((F.col("removed_sentences") == 0) | (F.trim(text) != "")).drop("removed_sentences")
     n_chars = F.length(text).cast(docs.schema["n_chars"].dataType)
     return left.withColumn(names["n_chars"], n_chars).toDF(*names)

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 PARSED = "_msg"
 
@@ -29,19 +29,50 @@ def payload_schema(fields: Iterable[str], typed: Iterable[str] = ()) -> StructTy
     return StructType([StructField(f, VariantType() if f in typed else StringType()) for f in fields])
 
 
+def parse_object(payload: str, as_type: DataType) -> Column:
+    """An array with the payload as ``as_type``, or with null if it is not one whole JSON object.
+
+    ``from_json`` ignores what follows the first value, so a payload is read as
+    the first of two items of a list: only one whole value leaves the list with two.
+    """
+    pair = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit(",{}]")), ArrayType(as_type),
+                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.transform(F.array(pair), lambda items: F.when(F.size(items) == 2, F.get(items, F.lit(0))))
+
+
 def parse_payload(df: DataFrame, fields: Iterable[str], typed: Iterable[str] = (),
                   payload: str = "payload") -> DataFrame:
     """Add the parsed struct ``_msg`` and a ``decodable`` flag; keep every row.
 
-    ``from_json`` ignores what follows the first value, so a payload is read as
-    the first of two items of a list: only one whole value leaves the list with
-    two.  Exploding the single result keeps the optimizer from copying the
-    parser into every later filter and projection.
+    Exploding the single result keeps the optimizer from copying the parser
+    into every later filter and projection.
     """
-    pair = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit(",{}]")), ArrayType(payload_schema(fields, typed)),
-                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    first = F.transform(F.array(pair), lambda items: F.when(F.size(items) == 2, F.get(items, F.lit(0))))
-    return df.select("*", F.explode_outer(first).alias(PARSED)).withColumn("decodable", F.col(PARSED).isNotNull())
+    parsed = parse_object(payload, payload_schema(fields, typed))
+    return df.select("*", F.explode_outer(parsed).alias(PARSED)).withColumn("decodable", F.col(PARSED).isNotNull())
+
+
+def payload_fields(df: DataFrame, keep: Iterable[str], payload: str = "payload") -> DataFrame:
+    """One row per top-level field of each payload: ``keep`` columns, ``field`` and ``json_type``.
+
+    A repeated field counts once.  A null payload gives one row with type
+    ``tombstone``, one that is no JSON object a row with type ``unreadable``,
+    both with a null field; an empty object gives none.
+    """
+    held = df.select(*keep, payload, F.explode_outer(parse_object(payload, MapType(StringType(), VariantType()))).alias("held"))
+    names = F.map_keys("held")
+    fields = F.filter(F.arrays_zip(names.alias("field"), F.map_values("held").alias("value")),
+                      lambda item, i: F.array_position(names, item["field"]) == i + 1)
+    missing = F.when(F.col(payload).isNull(), "tombstone").otherwise("unreadable")
+    listed = F.when(F.col("held").isNull(), F.array(F.struct(F.lit(None).cast("string").alias("field"), missing.alias("json_type")))).otherwise(
+        F.transform(fields, lambda item: F.struct(item["field"].alias("field"), json_type(item["value"]).alias("json_type"))))
+    return held.select(*keep, F.explode(listed).alias("found")).select(*keep, "found.*")
+
+
+def json_type(value: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array`` for a VARIANT."""
+    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    return (F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "OBJECT", "object")
+             .when(kind == "ARRAY", "array").when(value.isNull() | (kind == "VOID"), "null").otherwise("number"))
 
 
 def decode_payload(df: DataFrame, fields: Iterable[str], typed: Iterable[str] = (),

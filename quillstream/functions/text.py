@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +52,8 @@ def ascii_fold(text: Column) -> Column:
     per-character ``translate``.
     """
     return F.lower(F.replace(text, F.lit(KELVIN_SIGN), F.lit("\ufffd")))
+
+
+def lower_ascii(text: Column) -> Column:
+    """A-Z in lower case; all other letters stay as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -81,3 +81,16 @@ def lateness_profile(df: DataFrame, event_time: str = "event_time", arrival: str
     return (df.select(bucket.alias("bucket"), lateness.alias("lateness"))
               .groupBy("bucket")
               .agg(F.count(F.lit(1)).alias("records"), F.max("lateness").alias("max_lateness_seconds")))
+
+
+def with_subtotals(messages: DataFrame, by: Sequence[str] = ("company", "priority", "day")) -> DataFrame:
+    """Messages and distinct authors for every combination of ``by`` columns, each kept or summed over.
+
+    Each author's messages are counted per full group first, so that the eight
+    combinations are made from those few rows and not from every message.
+    """
+    per_author = messages.groupBy(*by, "author_id").agg(F.count(F.lit(1)).alias("n"))
+    whole = {"company": "all_companies", "priority": "all_priorities", "day": "all_days"}
+    return per_author.cube(*by).agg(
+        *[(F.grouping(c) == 1).alias(whole.get(c, f"all_{c}")) for c in by],
+        F.sum("n").alias("messages"), F.count_distinct("author_id").alias("authors"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import labels, times
-from ..functions.payload import decode_payload
+from ..functions.payload import decode_payload, payload_fields
 from ..functions.text import code_points
 from ..operators import keyed, ordering, reports, validate
 from ..session import fresh_location
@@ -192,3 +192,17 @@ def late_rows_by_source(spark: SparkSession, tables_dir: str, allowed_seconds: f
     return (df.where(lateness > allowed_seconds)
               .groupBy("feed_partition", hour.alias("hour"))
               .agg(F.count(F.lit(1)).alias("late_records"), F.max(lateness).alias("max_lateness_seconds")))
+
+
+def volume_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and distinct authors by company, priority and UTC day, with all subtotals."""
+    return reports.with_subtotals(tables.stored_messages(spark, tables_dir).withColumn(
+        "day", times.utc_day(F.col("created_at")).cast("date")))
+
+
+def topic_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields and value types the messages of both topics carry, and since when."""
+    topics = {"raw": tables.topic_records(spark, tables_dir), "enriched": tables.enriched_records(spark, tables_dir)}
+    records = reduce(DataFrame.union, [df.select(F.lit(name).alias("topic"), "broker_time", "payload") for name, df in topics.items()])
+    return payload_fields(records, ("topic", "broker_time")).groupBy("topic", "field", "json_type").agg(
+        F.count(F.lit(1)).alias("records"), F.min("broker_time").alias("first_arrival"), F.max("broker_time").alias("last_arrival"))

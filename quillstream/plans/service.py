@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import times
 from ..functions.payload import decode_payload
-from ..functions.text import nonempty
+from ..functions.text import lower_ascii, nonempty
 from ..sources import tables
 from ..sources.tables import ARRIVAL_ORDER
 from .stores import complete_typed
@@ -19,7 +17,7 @@ WORD = "[\\p{L}\\p{M}]{3,}"
 _HOUR, _WEEK_HOURS = 3600, 7 * 24
 
 
-def _hour_number(ts: Column) -> Column:
+def hour_number(ts: Column) -> Column:
     """Whole hours since the epoch, so that UTC hours need no session zone."""
     return F.floor(F.unix_seconds(ts) / _HOUR)
 
@@ -35,7 +33,7 @@ def response_report(stored: DataFrame) -> DataFrame:
     that very many people write to is spread over its correspondents.  There
     the reply to a message is the earliest later one in the other direction.
     """
-    sender = F.translate("author_id", string.ascii_uppercase, string.ascii_lowercase)
+    sender = lower_ascii(F.col("author_id"))
     mentions = F.regexp_extract_all("text", F.lit(MENTION), 1)
     accounts = F.array_distinct(F.transform(mentions, F.lower))
     sent = (stored.select(sender.alias("sender"), F.explode(accounts).alias("account"), "priority",
@@ -70,7 +68,7 @@ def latency_by_hour(stored: DataFrame) -> DataFrame:
     """
     delay = F.unix_micros("processed_at") - F.unix_micros("created_at")
     rows = (stored.where(F.col("processed_at").isNotNull())
-                  .select(_hour_number(F.col("processed_at")).alias("hour"), delay.alias("delay"))
+                  .select(hour_number(F.col("processed_at")).alias("hour"), delay.alias("delay"))
                   .withColumn("second", F.floor(F.col("delay") / 1_000_000)))
     seconds = rows.groupBy("hour", "second").agg(F.count(F.lit(1)).alias("n"), F.max("delay").alias("top"))
     whole = Window.partitionBy("hour")
@@ -104,9 +102,9 @@ def surges_by_hour(stored: DataFrame) -> DataFrame:
     deviations of a Poisson count above the usual number; the test is done in
     whole numbers.  Hours without a full week of history before them are not judged.
     """
-    start = stored.agg(F.min(_hour_number(F.col("created_at")))).first()[0]
+    start = stored.agg(F.min(hour_number(F.col("created_at")))).first()[0]
     hours = (stored.where(F.col("priority") == "HIGH")
-                   .groupBy("company", _hour_number(F.col("created_at")).alias("number"))
+                   .groupBy("company", hour_number(F.col("created_at")).alias("number"))
                    .agg(F.count(F.lit(1)).alias("high_messages")))
     week = (Window.partitionBy("company", F.pmod("number", F.lit(24))).orderBy("number")
                   .rangeBetween(-_WEEK_HOURS, -1))

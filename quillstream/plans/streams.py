@@ -19,7 +19,7 @@ from ..session import fresh_location
 from ..sources import tables
 from ..sources.tables import ARRIVAL_ORDER
 from ..sources.topics import table_topic_stream
-from ..streaming import delivery, jobs
+from ..streaming import delivery, jobs, monitoring
 from ..streaming.runner import run_available
 from .archives import event_minute_rows, read_event_archive, write_event_archive
 from .reporting import LATEST_COLUMNS
@@ -290,3 +290,26 @@ def latest_on_stream(spark: SparkSession, enriched_topic: DataFrame, out_path: s
         latest = ordering.top_rows(decoded, order, n).withColumn("rank", F.col("rank").cast("int"))
         delivery.append_once(latest, out_path, batch_id)
     run_available(enriched_topic.writeStream.foreachBatch(write), checkpoint)
+
+
+def repeated_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The complaint texts repeated most on the raw topic, from a summary of fixed size."""
+    root = fresh_location(spark, "repeated_complaints")
+    run_available(monitoring.repeated_writer(_raw_stream(spark, tables_dir), f"{root}/summary"), f"{root}/checkpoint")
+    batches = spark.read.parquet(f"{root}/summary")
+    return monitoring.most_repeated(batches.where(F.col("batch") == batches.agg(F.max("batch")).first()[0]))
+
+
+def watch_enrichment(raw_topic: DataFrame, enriched_topic: DataFrame, root: str) -> DataFrame:
+    """Write every raw message that the enrichment lost or delayed under ``root``; returns them."""
+    return _drained(monitoring.never_enriched(raw_topic, enriched_topic), root)
+
+
+def watch_bursts(topic: DataFrame, root: str) -> DataFrame:
+    """Write every burst of messages of one author under ``root``; returns them."""
+    return _drained(monitoring.bursts(topic), root)
+
+
+def _drained(stream: DataFrame, root: str) -> DataFrame:
+    run_available(stream.writeStream.format("parquet").option("path", f"{root}/out"), f"{root}/checkpoint")
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{root}/out")

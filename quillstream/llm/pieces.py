@@ -5,7 +5,8 @@ strings with their replacements), normalisation switches and scored pieces.
 Texts are normalised by the longest match in that map while every normalised
 byte remembers the source byte it came from; pieces are then merged by score,
 and their ends are projected back onto the original bytes.  Ids equal those
-of the SentencePiece library.
+of the SentencePiece library.  Models need a piece for every byte, so that no
+character is unknown.
 """
 
 from __future__ import annotations
@@ -80,6 +81,8 @@ class PieceCodec:
         self.scores = {p: score for p, score, kind in pieces if kind == NORMAL}
         self.ids = {p: i for i, (p, _, kind) in enumerate(pieces) if kind == NORMAL}
         self.bytes = {int(p[3:5], 16): i for i, (p, _, kind) in enumerate(pieces) if kind == BYTE}
+        if len(self.bytes) < 256:
+            raise ValueError("models without pieces for all bytes are not supported")
         self.surfaces = [b"" if kind == CONTROL else proto.trainer_spec.unk_surface.encode() if kind == UNKNOWN else
                          bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(SPACE, " ").encode()
                          for p, _, kind in pieces]
@@ -178,10 +181,8 @@ class PieceCodec:
         for symbol in self._merge(list(run)):
             if symbol in self.ids:
                 ids.append(self.ids[symbol])
-            elif self.bytes:
-                ids += [self.bytes[b] for b in symbol.encode()]
             else:
-                ids.append(self.unknown)
+                ids += [self.bytes[b] for b in symbol.encode()]
         return np.array(ids, "<u4").tobytes()
 
     def _pair_table(self) -> None:

@@ -97,6 +97,8 @@ def rank_one_update(values: np.ndarray, basis: np.ndarray, vector: np.ndarray) -
             part[end - 1] = -np.copysign(length, part[end - 1])
             part[start:end - 1] = 0
     active = np.flatnonzero(np.abs(part) * np.sqrt(size) > small)
+    if not len(active):
+        return values, basis
     poles = values[active]
     apart = secular_roots(poles, part[active] ** 2)
     k = len(active)

@@ -24,7 +24,7 @@ SPACE = "▁"       # stands for a space inside pieces
 #: Kinds of pieces in a model file.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 #: Words a task remembers before it starts over.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 #: Runs of more characters are merged one by one, with a heap.
 SHORT_RUN = 40
 

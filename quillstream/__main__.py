@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .plans import archives, checking, checks, formats, labelling, publishing, replay, reporting, stores, streams
+from .plans import accounts, archives, checking, checks, formats, labelling, publishing, replay, reporting, service, stores, streams
 from .session import build_session
 
-_MODULES = (checks, labelling, checking, formats, reporting, stores, archives, publishing, streams, replay)
+_MODULES = (checks, labelling, checking, formats, reporting, service, accounts, stores, archives, publishing, streams, replay)
 
 
 def available_jobs() -> dict:

@@ -310,6 +310,11 @@ def watch_bursts(topic: DataFrame, root: str) -> DataFrame:
     return _drained(monitoring.bursts(topic), root)
 
 
+def watch_unanswered(messages: DataFrame, root: str) -> DataFrame:
+    """Write every urgent message that got no reply within a day under ``root``; returns them."""
+    return _drained(monitoring.unanswered(messages), root)
+
+
 def _drained(stream: DataFrame, root: str) -> DataFrame:
     run_available(stream.writeStream.format("parquet").option("path", f"{root}/out"), f"{root}/checkpoint")
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{root}/out")

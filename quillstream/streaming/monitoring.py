@@ -1,4 +1,5 @@
-"""Watching message streams: what got lost between two topics, bursts of one author, texts that are repeated most.
+"""Watching message streams: what got lost between two topics, urgent messages without a reply, bursts of one author,
+texts that are repeated most.
 
 Each operator keeps only what may still matter.  How long that is follows from
 the watermark of the broker time, so a topic that falls silent holds back its
@@ -7,8 +8,11 @@ last results until a heartbeat arrives: a record without a payload.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +24,9 @@ from .delivery import append_once
 #: Items that the summary of repeated texts tracks (counts are off by less than 0.01 % of all texts) and the share listed.
 TRACKED, LISTED_SHARE = 100_000, 0.0005
 
+#: What is kept of each conversation, as 64-bit integers: ids and times of open messages, times of all messages and of replies.
+CONVERSATION = "open_ids binary, open_times binary, messages binary, replies binary"
+
 
 def timed_messages(topic: DataFrame, late: str) -> DataFrame:
     """Decoded raw messages with their broker time, under a watermark that heartbeats move too."""
@@ -56,6 +63,56 @@ def bursts(topic: DataFrame, pause: str = "30 minutes", least: int = 3, late: st
     return found.where(F.col("messages") >= least).select("author_id", "burst_start", "burst_end", "messages", "texts")
 
 
+def unanswered(messages: DataFrame, within: dt.timedelta = dt.timedelta(hours=24), late: str = "1 minute") -> DataFrame:
+    """Urgent customer messages that got no reply ``within`` a time, each once, as soon as that time is over.
+
+    ``messages`` holds ``id, author_id, created_at, priority, is_reply``; a
+    reply names the customer it answers as its author, and answers all that
+    customer's messages within its reach.  ``follow_ups`` counts what else the
+    customer wrote while waiting.  Of each customer, 8 bytes a message are kept
+    for as long as an urgent message is open.
+    """
+    wait = within // dt.timedelta(microseconds=1)
+
+    def follow(key, batches, state):
+        ids, times, written, replies = (np.frombuffer(part, np.int64) for part in (state.get if state.exists else (b"",) * 4))
+        for batch in () if state.hasTimedOut else batches:
+            reply, urgent, micros = (batch[name].to_numpy() for name in ("reply", "urgent", "micros"))
+            ids, times = np.append(ids, batch["id"].to_numpy()[urgent]), np.append(times, micros[urgent])
+            written, replies = np.append(written, micros[~reply]), np.append(replies, micros[reply])
+        written, replies = np.sort(written), np.sort(replies)
+        is_open = _between(replies, times, wait) == 0
+        ids, times = ids[is_open], times[is_open]
+
+        now = state.getCurrentWatermarkMs()      # everything up to here has arrived
+        due = times + wait <= now * 1000
+        if due.any():
+            yield pd.DataFrame({"id": ids[due], "author_id": key[0], "micros": times[due], "follow_ups": _between(written, times[due], wait)})
+        ids, times = ids[~due], times[~due]
+        written = written[written > times.min(initial=now * 1000)]
+        replies = replies[replies > now * 1000]
+        if not len(times) + len(written) + len(replies):
+            state.remove()
+            return
+        state.update(tuple(part.tobytes() for part in (ids, times, written, replies)))
+        wake = times.min() + wait if len(times) else max([*written[-1:], *replies[-1:]])
+        state.setTimeoutTimestamp(max(int(-(-wake // 1000)) - 1, now + 1))      # wakes when the watermark has passed it
+
+    reply = F.coalesce("is_reply", F.lit(False))
+    watched = messages.withWatermark("created_at", late).select(
+        "id", "author_id", "created_at", F.unix_micros("created_at").alias("micros"), reply.alias("reply"),
+        (~reply & F.col("priority").eqNullSafe("HIGH")).alias("urgent"))
+    found = watched.groupBy("author_id").applyInPandasWithState(
+        follow, "id long, author_id string, micros long, follow_ups long", CONVERSATION, "append", "EventTimeTimeout")
+    return found.select("id", "author_id", F.timestamp_micros("micros").alias("created_at"),
+                        F.timestamp_micros(F.col("micros") + wait).alias("due"), "follow_ups")
+
+
+def _between(sorted_times: np.ndarray, starts: np.ndarray, wait: int) -> np.ndarray:
+    """For each start, how many times come after it and at most ``wait`` later."""
+    return np.searchsorted(sorted_times, starts + wait, "right") - np.searchsorted(sorted_times, starts, "right")
+
+
 def wording(text: Column) -> Column:
     """A text's words alone: no mentions, digits or signs, single spaces, A-Z in lower case."""
     without_mentions = F.regexp_replace(text, "@[A-Za-z0-9_]*", "")

@@ -64,6 +64,39 @@ def test_processing_archive_round_trip(spark):
     assert a["created_at"] == "2026-10-01T09:05:07.012000+00:00" and a["text"] == 'x, "y"\nz'
 
 
+STORED = ("id long, author_id string, created_at timestamp, text string, text_length int, company string, priority string, "
+          "processed_at timestamp")
+
+
+def test_merged_minutes_hold_exactly_the_archived_rows(spark):
+    root, noon = fresh_location(spark, "merge"), dt.datetime(2026, 10, 1, 12, 0, 0, 120)
+    # Made-up messages: repeated rows, rows without a processing time, and texts that CSV has to quote.
+    rows = [(i, author or "", noon, text or "", 1, None, "" if i else None, processed)
+            for i, (author, _, text) in enumerate(AWKWARD * 2)
+            for processed in (None, noon, noon + dt.timedelta(minutes=i), noon + dt.timedelta(hours=12))]
+    early, late = (spark.createDataFrame(part, STORED) for part in (rows[:25], rows[25:]))
+    archives.write_processing_archive(early, f"{root}/archive")
+    first = archives.merge_minutes(spark, f"{root}/archive", f"{root}/first", rows_per_file=4)
+    assert sum(r["messages"] for r in first.collect()) == 25
+    archives.write_processing_archive(late, f"{root}/archive")
+    days = {r["day"]: r for r in archives.merge_minutes(spark, f"{root}/archive", f"{root}/second", rows_per_file=4).collect()}
+    assert {day: (r["minutes"], r["messages"]) for day, r in days.items()} == {
+        None: (1, 10), noon.date(): (10, 20), dt.date(2026, 10, 2): (1, 10)}
+    assert all(1 <= r["files"] <= -(-r["messages"] // 4) for r in days.values())
+    columns = ["author_id", "created_at", "text", "company", "priority", "processed_at"]
+    merged, stored = (df.select(columns).collect() for df in (spark.read.parquet(f"{root}/second/messages"), early.union(late)))
+    assert sorted(map(repr, merged)) == sorted(map(repr, stored))
+
+
+def test_merging_reports_rows_it_cannot_keep(spark):
+    root = fresh_location(spark, "merge")
+    unreadable = spark.createDataFrame([("a", "yesterday", "t", "1", None, None, None, "01_10_2026_09_05")],
+                                       ", ".join(f"{c} string" for c in (*archives.PROCESSING_COLUMNS, "minute_key")))
+    archive.write_partitioned_csv(unreadable, f"{root}/archive", "minute_key")
+    with pytest.raises(ValueError, match="differs from the archive on 1 days"):
+        archives.merge_minutes(spark, f"{root}/archive", f"{root}/merged")
+
+
 def test_event_archive_audit_and_markers(spark):
     path = fresh_location(spark, "events")
     rows = spark.createDataFrame([("01_10_2026_09_05", "a", "c", "t", "Other", "NORMAL"),

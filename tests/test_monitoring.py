@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 import re
 import unicodedata
 from collections import Counter, defaultdict
@@ -58,6 +59,32 @@ def test_bursts_equal_runs_of_sorted_times(spark, tmp_path):
     assert got == {("a", 0, 60, 3, 1), ("a", 91, 94, 4, 2), ("c", 5, 5, 3, 1), (" a", 7, 9, 3, 2)}
 
 
+def test_urgent_messages_without_a_reply_are_reported_when_due(spark, tmp_path):
+    """Made-up conversations in three parts, with a restart after each, against a comparison of all pairs."""
+    schema = "id long, author_id string, created_at timestamp, priority string, is_reply boolean"
+    draw, day = random.Random(5), 24 * 60
+    rows = [(i, draw.choice("abcdef"), NOON + draw.randrange(i * 20, i * 20 + 60) * MINUTE, draw.choice(["HIGH", "LOW", None]), draw.random() < 0.1)
+            for i in range(600)]
+    rows += [(600 + i, "edge", NOON + minute * MINUTE, "HIGH", reply) for i, (minute, reply) in enumerate(
+        [(0, False), (0, True), (0, False), (day, False), (2 * day, True), (2 * day + 1, False), (3 * day + 1, False), (3 * day + 1, False)])]
+    end = NOON + 13000 * MINUTE
+    parts = [[r for r in rows if low <= (r[2] - NOON) // MINUTE < high] for low, high in ((0, 4000), (4000, 4001), (4001, 20000))]
+    reported = []
+    for part in (*parts, [(None, None, end + MINUTE, None, None)], []):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/messages")
+        found = streams.watch_unanswered(spark.readStream.schema(schema).parquet(f"{tmp_path}/messages"), f"{tmp_path}/watch").collect()
+        reported.append(len(found))
+    expected = set()
+    for number, author, at, priority, reply in rows:
+        due = at + day * MINUTE
+        after = [r for r in rows if r[1] == author and at < r[2] <= due]
+        if priority == "HIGH" and not reply and due <= end and not any(r[4] for r in after):
+            expected.add((number, author, at, due, len(after)))
+    got = [(r.id, r.author_id, *(t.astimezone(dt.timezone.utc) for t in (r.created_at, r.due)), r.follow_ups) for r in found]
+    assert set(got) == expected and len(got) == len(expected)
+    assert 0 < reported[0] < reported[2] and reported[3] == reported[4]
+
+
 def test_repeated_wordings_over_several_batches(spark, small_tables, tmp_path):
     records = tables.topic_records(spark, small_tables)
     records.repartition(3).write.parquet(f"{tmp_path}/topic")

@@ -114,6 +114,33 @@ def test_event_archive_audit_and_markers(spark):
     assert os.path.exists(f"{local}/file_partition=01_10_2026_09_05/_SUCCESS")
 
 
+def test_large_minutes_are_dealt_over_files_that_a_replay_replaces(spark):
+    path = fresh_location(spark, "dealt")
+    # Made-up messages: one minute holds most rows, among them many equal ones.
+    rows = [*AWKWARD, *[("a", "t", "again")] * 30]
+    df = spark.createDataFrame([(None, *r) for r in rows] + [("01_10_2026_09_05", *r) for r in AWKWARD],
+                               "minute_key string, author_id string, created_at string, text string").repartition(3)
+    for batch_id in (0, 0, 1):
+        archive.write_partitioned_csv(df, path, "minute_key", batch_id, rows_per_file=10)
+    files = {r["minute_key"]: r["count"] for r in archive.data_files(spark, path, "minute_key").groupBy("minute_key").count().collect()}
+    assert files == {archive.DEFAULT_PARTITION: 8, "01_10_2026_09_05": 2} or files == {None: 8, "01_10_2026_09_05": 2}
+    back = archive.read_partitioned_csv(spark, path, csv_source.MESSAGE_COLUMNS, "minute_key", empty_as=None)
+    back = back.select("minute_key", *csv_source.MESSAGE_COLUMNS)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect() * 2))
+
+
+def test_many_minute_folders_are_listed_in_few_tasks(spark):
+    path, minutes, context = fresh_location(spark, "many"), 50, spark.sparkContext
+    df = spark.range(minutes).selectExpr("concat('01_10_2026_09_', lpad(id, 2, '0')) as minute_key", "'a' as author_id", "'t' as text")
+    archive.write_partitioned_csv(df, path, "minute_key")
+    context.setJobGroup("listing", "list an archive")
+    assert archive.partition_names(spark, path, "minute_key").count() == minutes
+    context.setJobGroup("", "")
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) < minutes
+
+
 def test_quality_checks_pass_on_clean_rows_and_fail_on_dirty(spark):
     clean = spark.createDataFrame([("a", "t", "hello"), ("b", "t", "world")], "author_id string, created_at string, text string")
     dirty = spark.createDataFrame([("a", None, "x"), (" ", "t", "x"), (None, "t", None), ("c", "t", "")],

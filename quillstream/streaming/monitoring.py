@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,12 @@ TRACKED, LISTED_SHARE = 100_000, 0.0005
 #: What is kept of each conversation, as 64-bit integers: ids and times of open messages, times of all messages and of replies.
 CONVERSATION = "open_ids binary, open_times binary, messages binary, replies binary"
 
+#: Groups that authors are dealt over; the state of each is read and written as a whole.
+GROUPS = 1_000
+
+NO_RUNS = pd.DataFrame({"author_id": pd.Series(dtype=object), **{c: pd.Series(dtype="int64") for c in ("first", "last", "messages")}})
+NO_TEXTS = pd.DataFrame({c: pd.Series(dtype="int64") for c in ("run", "text")})
+
 
 def timed_messages(topic: DataFrame, late: str) -> DataFrame:
     """Decoded raw messages with their broker time, under a watermark that heartbeats move too."""
@@ -49,18 +56,63 @@ def never_enriched(raw_topic: DataFrame, enriched_topic: DataFrame, within: str
     return joined.where(F.col("arrived").isNull()).select("record_id", *RAW_FIELDS, "broker_time")
 
 
-def bursts(topic: DataFrame, pause: str = "30 minutes", least: int = 3, late: str = "1 minute") -> DataFrame:
+def bursts(topic: DataFrame, pause: dt.timedelta = dt.timedelta(minutes=30), least: int = 3, late: str = "1 minute") -> DataFrame:
     """Runs of at least ``least`` records of one author in which none comes more than ``pause`` after the one before.
 
-    An open run keeps its counts and 8 bytes for each distinct text.
+    An open run keeps its counts and 8 bytes for each distinct text.  Authors
+    are dealt over ``GROUPS`` groups, and all runs of a group are brought up to
+    date together, so neither many authors nor an endless run slow it down.
     """
-    messages = timed_messages(topic, late).where(F.col("author_id").isNotNull())
-    # A session ends before its pause is over; one microsecond more lets a record at the very end still join.
-    session = F.session_window("broker_time", f"{pause} 1 microsecond")
-    found = messages.groupBy("author_id", session).agg(
-        F.min("broker_time").alias("burst_start"), F.max("broker_time").alias("burst_end"), F.count(F.lit(1)).alias("messages"),
-        F.size(F.collect_set(F.when(F.col("text").isNotNull(), F.xxhash64("text")))).cast("long").alias("texts"))
-    return found.where(F.col("messages") >= least).select("author_id", "burst_start", "burst_end", "messages", "texts")
+    gap = pause // dt.timedelta(microseconds=1)
+
+    def follow(_, batches, state):
+        now = state.getCurrentWatermarkMs() * 1000
+        runs, texts = map(_unpacked, state.get) if state.exists else (NO_RUNS, NO_TEXTS)
+        if not state.hasTimedOut:
+            new = pd.concat(batches, ignore_index=True)
+            new = new[new["micros"] + gap >= now]       # a run that these belong to has been reported
+            runs, texts = _joined_runs(runs, texts, new, gap)
+        closed = runs["last"] + gap < now
+        found = runs[closed & (runs["messages"] >= least)]
+        if len(found):
+            distinct = texts["run"].value_counts().reindex(found.index, fill_value=0)
+            yield found.assign(texts=distinct)[["author_id", "first", "last", "messages", "texts"]]
+        is_open, place = ~closed.to_numpy(bool), texts["run"].to_numpy()
+        texts = pd.DataFrame({"run": np.cumsum(is_open)[place] - 1, "text": texts["text"]})[is_open[place]]
+        runs = runs[is_open]
+        if not len(runs):
+            state.remove()
+            return
+        state.update((_packed(runs), _packed(texts)))
+        state.setTimeoutTimestamp(max(int(runs["last"].min() + gap) // 1000 + 1, now // 1000 + 1))
+
+    messages = timed_messages(topic, late).where(F.col("author_id").isNotNull()).select(
+        _group("author_id"), "broker_time", "author_id", F.unix_micros("broker_time").alias("micros"), F.col("text").isNotNull().alias("has_text"),
+        F.xxhash64("text").alias("text"))
+    found = messages.groupBy("group").applyInPandasWithState(
+        follow, "author_id string, first long, last long, messages long, texts long", "runs binary, texts binary",
+        "append", "EventTimeTimeout")
+    return found.select("author_id", F.timestamp_micros("first").alias("burst_start"), F.timestamp_micros("last").alias("burst_end"),
+                        "messages", "texts")
+
+
+def _joined_runs(runs: pd.DataFrame, texts: pd.DataFrame, new: pd.DataFrame, gap: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Open runs and their distinct texts after ``new`` records, which may extend runs, join them or begin others."""
+    single = pd.DataFrame({"author_id": new["author_id"], "first": new["micros"], "last": new["micros"], "messages": 1})
+    parts = pd.concat([runs, single], ignore_index=True)
+    author = pd.factorize(parts["author_id"])[0]
+    order = np.lexsort((parts["first"], author))
+    parts, author = parts.iloc[order], author[order]
+    reached = parts["last"].groupby(author).cummax().to_numpy()
+    begins = np.append(True, (author[1:] != author[:-1]) | (parts["first"].to_numpy()[1:] > reached[:-1] + gap))[:len(parts)]
+    run = np.empty(len(parts), np.int64)
+    run[order] = np.cumsum(begins) - 1
+    by_run = parts.groupby(np.cumsum(begins) - 1)
+    joined = by_run.agg({"author_id": "first", "first": "min", "last": "max", "messages": "sum"})
+    old, with_text = run[:len(runs)][texts["run"].to_numpy()], new["has_text"].to_numpy(bool)
+    said = pd.DataFrame({"run": np.append(old, run[len(runs):][with_text]),
+                         "text": np.append(texts["text"].to_numpy(), new["text"].to_numpy()[with_text])})
+    return joined, said.drop_duplicates(ignore_index=True)
 
 
 def unanswered(messages: DataFrame, within: dt.timedelta = dt.timedelta(hours=24), late: str = "1 minute") -> DataFrame:
@@ -113,6 +165,22 @@ def _between(sorted_times: np.ndarray, starts: np.ndarray, wait: int) -> np.ndar
     return np.searchsorted(sorted_times, starts + wait, "right") - np.searchsorted(sorted_times, starts, "right")
 
 
+def _group(author: str) -> Column:
+    return F.pmod(F.xxhash64(author), F.lit(GROUPS)).alias("group")
+
+
+def _packed(rows: pd.DataFrame) -> bytes:
+    """Rows as bytes that can be kept in a state."""
+    table, out = pa.Table.from_pandas(rows, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema) as writer:
+        writer.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def _unpacked(kept: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(kept).read_all().to_pandas()
+
+
 def wording(text: Column) -> Column:
     """A text's words alone: no mentions, digits or signs, single spaces, A-Z in lower case."""
     without_mentions = F.regexp_replace(text, "@[A-Za-z0-9_]*", "")

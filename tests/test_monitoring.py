@@ -59,6 +59,37 @@ def test_bursts_equal_runs_of_sorted_times(spark, tmp_path):
     assert got == {("a", 0, 60, 3, 1), ("a", 91, 94, 4, 2), ("c", 5, 5, 3, 1), (" a", 7, 9, 3, 2)}
 
 
+def test_open_bursts_are_joined_over_restarts_and_authors_share_groups(spark, tmp_path, monkeypatch):
+    """Made-up records of more authors than there are groups, in parts that overlap, against sorted times."""
+    monkeypatch.setattr(monitoring, "GROUPS", 10)
+    draw = random.Random(7)
+    records = [(draw.randrange(600), message(f"author {draw.randrange(500)}", f"t{draw.randrange(9)}")) for _ in range(4000)]
+    records += [(minute, message("endless", f"text {minute}")) for minute in range(0, 600, 2)]
+    parts = [sorted((r for r in records if low <= r[0] < low + 200), key=lambda r: draw.random()) for low in (0, 200, 400)]
+    for part in (*parts, [(3000, None)]):
+        land(spark, f"{tmp_path}/topic", part)
+        found = streams.watch_bursts(file_topic_stream(spark, f"{tmp_path}/topic"), f"{tmp_path}/watch")
+    by_author, expected = defaultdict(list), []
+    for minute, fields in sorted(records, key=lambda r: r[0]):
+        runs = by_author[fields["author_id"]]
+        if not runs or minute - runs[-1][-1][0] > 30:
+            runs.append([])
+        runs[-1].append((minute, fields["text"]))
+    for author, runs in by_author.items():
+        expected += [(author, r[0][0], r[-1][0], len(r), len({text for _, text in r})) for r in runs if len(r) >= 3]
+    got = [(r.author_id, *((t.astimezone(dt.timezone.utc) - NOON) // MINUTE for t in (r.burst_start, r.burst_end)), r.messages, r.texts)
+           for r in found.collect()]
+    assert sorted(got) == sorted(expected) and ("endless", 0, 598, 300, 300) in got
+
+
+def test_watchers_keep_one_state_for_many_authors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(monitoring, "GROUPS", 10)
+    land(spark, f"{tmp_path}/topic", [(0, message(f"author {i}")) for i in range(50)])
+    kept = monitoring.bursts(file_topic_stream(spark, f"{tmp_path}/topic")).writeStream.format("noop")
+    progress = run_available(kept, f"{tmp_path}/checkpoint").recentProgress
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in progress if p["stateOperators"]) <= monitoring.GROUPS
+
+
 def test_urgent_messages_without_a_reply_are_reported_when_due(spark, tmp_path):
     """Made-up conversations in three parts, with a restart after each, against a comparison of all pairs."""
     schema = "id long, author_id string, created_at timestamp, priority string, is_reply boolean"

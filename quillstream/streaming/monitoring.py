@@ -25,9 +25,6 @@ from .delivery import append_once
 #: Items that the summary of repeated texts tracks (counts are off by less than 0.01 % of all texts) and the share listed.
 TRACKED, LISTED_SHARE = 100_000, 0.0005
 
-#: What is kept of each conversation, as 64-bit integers: ids and times of open messages, times of all messages and of replies.
-CONVERSATION = "open_ids binary, open_times binary, messages binary, replies binary"
-
 #: Groups that authors are dealt over; the state of each is read and written as a whole.
 GROUPS = 1_000
 
@@ -121,48 +118,57 @@ def unanswered(messages: DataFrame, within: dt.timedelta = dt.timedelta(hours=24
     ``messages`` holds ``id, author_id, created_at, priority, is_reply``; a
     reply names the customer it answers as its author, and answers all that
     customer's messages within its reach.  ``follow_ups`` counts what else the
-    customer wrote while waiting.  Of each customer, 8 bytes a message are kept
-    for as long as an urgent message is open.
+    customer wrote while waiting.  Of each customer, messages are kept for as
+    long as an urgent one is open.  Customers are dealt over ``GROUPS`` groups,
+    and those of a group are looked at together.
     """
     wait = within // dt.timedelta(microseconds=1)
 
-    def follow(key, batches, state):
-        ids, times, written, replies = (np.frombuffer(part, np.int64) for part in (state.get if state.exists else (b"",) * 4))
-        for batch in () if state.hasTimedOut else batches:
-            reply, urgent, micros = (batch[name].to_numpy() for name in ("reply", "urgent", "micros"))
-            ids, times = np.append(ids, batch["id"].to_numpy()[urgent]), np.append(times, micros[urgent])
-            written, replies = np.append(written, micros[~reply]), np.append(replies, micros[reply])
-        written, replies = np.sort(written), np.sort(replies)
-        is_open = _between(replies, times, wait) == 0
-        ids, times = ids[is_open], times[is_open]
-
-        now = state.getCurrentWatermarkMs()      # everything up to here has arrived
-        due = times + wait <= now * 1000
-        if due.any():
-            yield pd.DataFrame({"id": ids[due], "author_id": key[0], "micros": times[due], "follow_ups": _between(written, times[due], wait)})
-        ids, times = ids[~due], times[~due]
-        written = written[written > times.min(initial=now * 1000)]
-        replies = replies[replies > now * 1000]
-        if not len(times) + len(written) + len(replies):
+    def follow(_, batches, state):
+        known = [_unpacked(*state.get)] if state.exists else []
+        held = pd.concat([*known, *(() if state.hasTimedOut else batches)], ignore_index=True)[["id", "author_id", "micros", "reply", "urgent"]]
+        author, micros, reply, urgent = pd.factorize(held["author_id"], use_na_sentinel=False)[0], *(
+            held[name].to_numpy() for name in ("micros", "reply", "urgent"))
+        asked = np.flatnonzero(urgent)
+        replies = _between(author[reply], micros[reply], author[asked], micros[asked], wait)
+        asked = asked[replies == 0]
+
+        now = state.getCurrentWatermarkMs() * 1000      # everything up to here has arrived
+        due = asked[micros[asked] + wait <= now]
+        if len(due):
+            yield held.iloc[due][["id", "author_id", "micros"]].assign(
+                follow_ups=_between(author[~reply], micros[~reply], author[due], micros[due], wait))
+        still_open = np.zeros(len(held), bool)
+        still_open[asked] = micros[asked] + wait > now
+        # Of the other messages, those after an author's first open one may count as follow-ups.
+        since = np.full(author.max(initial=-1) + 1, now)
+        np.minimum.at(since, author[still_open], micros[still_open])
+        keep = still_open | (micros > np.where(reply, now, since[author]))
+        if not keep.any():
             state.remove()
             return
-        state.update(tuple(part.tobytes() for part in (ids, times, written, replies)))
-        wake = times.min() + wait if len(times) else max([*written[-1:], *replies[-1:]])
-        state.setTimeoutTimestamp(max(int(-(-wake // 1000)) - 1, now + 1))      # wakes when the watermark has passed it
+        state.update((_packed(held.assign(urgent=still_open)[keep]),))
+        wake = micros[still_open].min() + wait if still_open.any() else micros[keep].max()
+        state.setTimeoutTimestamp(max(int(-(-wake // 1000)) - 1, now // 1000 + 1))      # wakes when the watermark has passed it
 
     reply = F.coalesce("is_reply", F.lit(False))
     watched = messages.withWatermark("created_at", late).select(
-        "id", "author_id", "created_at", F.unix_micros("created_at").alias("micros"), reply.alias("reply"),
+        _group("author_id"), "id", "author_id", "created_at", F.unix_micros("created_at").alias("micros"), reply.alias("reply"),
         (~reply & F.col("priority").eqNullSafe("HIGH")).alias("urgent"))
-    found = watched.groupBy("author_id").applyInPandasWithState(
-        follow, "id long, author_id string, micros long, follow_ups long", CONVERSATION, "append", "EventTimeTimeout")
+    found = watched.groupBy("group").applyInPandasWithState(
+        follow, "id long, author_id string, micros long, follow_ups long", "messages binary", "append", "EventTimeTimeout")
     return found.select("id", "author_id", F.timestamp_micros("micros").alias("created_at"),
                         F.timestamp_micros(F.col("micros") + wait).alias("due"), "follow_ups")
 
 
-def _between(sorted_times: np.ndarray, starts: np.ndarray, wait: int) -> np.ndarray:
-    """For each start, how many times come after it and at most ``wait`` later."""
-    return np.searchsorted(sorted_times, starts + wait, "right") - np.searchsorted(sorted_times, starts, "right")
+def _between(author: np.ndarray, times: np.ndarray, asking: np.ndarray, starts: np.ndarray, wait: int) -> np.ndarray:
+    """For each author and start that asks, how many of the author's times come after it and at most ``wait`` later."""
+    who, when = np.concatenate([author, asking, asking]), np.concatenate([times, starts, starts + wait])
+    counted = np.arange(len(who)) < len(author)
+    order = np.lexsort((~counted, when, who))       # a time counts for those who ask at that time
+    seen = np.empty(len(who), np.int64)
+    seen[order] = np.cumsum(counted[order])
+    return seen[len(author) + len(asking):] - seen[len(author):len(author) + len(asking)]
 
 
 def _group(author: str) -> Column:

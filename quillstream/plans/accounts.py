@@ -114,11 +114,12 @@ def influence(links: DataFrame, rounds_at_once: int = 8, most_rounds: int = 200)
     everyone.  What everyone gets is the same for all, so the rounds count it
     as 1, and the sum is brought to 1 at the end.  Every few rounds the result
     is written to the shared folder, which keeps plans short and survives lost
-    executors.
+    executors.  All joins are merges of sorted rows: accounts are never
+    broadcast, which would pass them through the driver in every round.
     """
     spark, root = links.sparkSession, fresh_location(links.sparkSession, "influence")
     total = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    links.join(total, "source").select("source", "target", (F.col("weight") / F.col("total")).alias("part")).write.parquet(f"{root}/links")
+    links.join(total.hint("merge"), "source").select("source", "target", (F.col("weight") / F.col("total")).alias("part")).write.parquet(f"{root}/links")
     shares = spark.read.parquet(f"{root}/links")
     ends = shares.select(F.col("source").alias("account"), F.lit(1).alias("speaks"), F.lit(0).alias("heard")).union(
         shares.select("target", F.lit(0), F.lit(1)))
@@ -128,13 +129,13 @@ def influence(links: DataFrame, rounds_at_once: int = 8, most_rounds: int = 200)
     for done in range(0, most_rounds, rounds_at_once):
         before = current
         for _ in range(rounds_at_once):
-            received = (shares.join(current.select(F.col("account").alias("source"), "influence"), "source")
+            received = (shares.join(current.select(F.col("account").alias("source"), "influence").hint("merge"), "source")
                               .groupBy(F.col("target").alias("account")).agg(F.sum(F.col("influence") * F.col("part")).alias("received")))
-            current = accounts.join(received, "account", "left").withColumn(
+            current = accounts.join(received.hint("merge"), "account", "left").withColumn(
                 "influence", 1 + HANDED_ON * F.coalesce("received", F.lit(0.0))).drop("received")
         current.write.parquet(f"{root}/round={done}")
         current = spark.read.parquet(f"{root}/round={done}")
-        total, moved = current.join(before.select("account", F.col("influence").alias("before")), "account").agg(
+        total, moved = current.join(before.select("account", F.col("influence").alias("before")).hint("merge"), "account").agg(
             F.sum("influence"), F.sum(F.abs(F.col("influence") - F.col("before")))).first()
         if not total or moved < SETTLED * total:
             break

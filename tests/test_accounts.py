@@ -113,6 +113,16 @@ def test_influence_solves_its_equation(spark):
     assert accounts.influence(links.limit(0)).count() == 0
 
 
+def test_influence_broadcasts_no_accounts(spark):
+    links = spark.createDataFrame([("a", "b", 1), ("b", "c", 2)], "source string, target string, weight long")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")     # any broadcast fails
+    try:
+        assert accounts.influence(links).count() == 3
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+
 def test_erasure_removes_people_and_mentions_only(spark, tmp_path):
     rows = [("Ann", "gone"), ("bob", "hi @ANN, @ann_2 and x@ann  @annie\n@Ann"), ("cid", "no one"), ("ann2", "@@ann!"), ("dan", "@deleted")]
     stored = stored_rows(spark, [(a, t, None, None, i) for i, (a, t) in enumerate(rows)]).withColumn(

@@ -152,3 +152,21 @@ def test_quality_checks_pass_on_clean_rows_and_fail_on_dirty(spark):
     assert got[("blank_author", "author_id")]["observed"] == 1.0
     assert got[("short_text", "text")]["observed"] == 3.0
     assert got[("text_uniqueness", "text")]["observed"] == 0.5 and not got[("text_uniqueness", "text")]["passed"]
+
+
+EVENT_ROW = "file_partition string, author_id string, created_at string, tweet_text string, company string, priority string"
+
+
+def _event_rows(spark, minutes=50):
+    """Made-up messages, one a minute."""
+    return spark.createDataFrame([(f"01_10_2026_09_{m:02}", "a", "c", "t", "Other", "NORMAL") for m in range(minutes)], EVENT_ROW)
+
+
+def test_spark_writes_small_minutes_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(archive, "markers_supported", lambda path: False)
+    path = fresh_location(spark, "spread")
+    for _ in range(2):
+        archive.write_partitioned_csv(_event_rows(spark), path, "file_partition", batch_id=0)
+        files = [r["path"].rsplit("/", 1)[1] for r in archive.data_files(spark, path, "file_partition").collect()]
+        assert len(files) == 50
+        assert len({name.split("-")[1] for name in files}) > 1      # part-<task>-...

@@ -170,3 +170,15 @@ def test_spark_writes_small_minutes_in_many_tasks(spark, monkeypatch):
         files = [r["path"].rsplit("/", 1)[1] for r in archive.data_files(spark, path, "file_partition").collect()]
         assert len(files) == 50
         assert len({name.split("-")[1] for name in files}) > 1      # part-<task>-...
+
+
+def test_markers_are_created_in_many_tasks(spark):
+    path, context = fresh_location(spark, "marked"), spark.sparkContext
+    context.setJobGroup("marking", "write an archive")
+    archives.write_event_archive(_event_rows(spark), path)
+    context.setJobGroup("", "")
+    tracker = context.statusTracker()
+    last = max(s for job in tracker.getJobIdsForGroup("marking") for s in tracker.getJobInfo(job).stageIds)
+    assert tracker.getStageInfo(last).numTasks > 1
+    local = path.replace("file:", "")
+    assert all(os.path.exists(f"{local}/file_partition=01_10_2026_09_{m:02}/_SUCCESS") for m in range(50))

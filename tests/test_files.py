@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql.utils import AnalysisException
 
-from quillstream.operators import archive, quality
+from quillstream.operators import archive, quality, store
 from quillstream.plans import archives
 from quillstream.session import fresh_location
 from quillstream.sources import csv as csv_source
@@ -182,3 +182,12 @@ def test_markers_are_created_in_many_tasks(spark):
     assert tracker.getStageInfo(last).numTasks > 1
     local = path.replace("file:", "")
     assert all(os.path.exists(f"{local}/file_partition=01_10_2026_09_{m:02}/_SUCCESS") for m in range(50))
+
+
+def test_spark_replaces_what_a_stopped_batch_left(spark, monkeypatch):
+    monkeypatch.setattr(archive, "markers_supported", lambda path: False)
+    path = fresh_location(spark, "stopped")
+    for minutes in (20, 50):        # as if the first attempt had been stopped after 20 minutes
+        archive.write_partitioned_csv(_event_rows(spark, minutes), path, "file_partition", batch_id=0)
+        assert archives.read_event_archive(spark, path).count() == minutes
+    assert store.path_exists(spark, f"{path}/_attempts/0")

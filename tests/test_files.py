@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 
 import pytest
 from pyspark.sql.utils import AnalysisException
@@ -191,3 +192,9 @@ def test_spark_replaces_what_a_stopped_batch_left(spark, monkeypatch):
         archive.write_partitioned_csv(_event_rows(spark, minutes), path, "file_partition", batch_id=0)
         assert archives.read_event_archive(spark, path).count() == minutes
     assert store.path_exists(spark, f"{path}/_attempts/0")
+
+
+def test_markers_from_the_driver_are_created_at_once(spark, monkeypatch):
+    together = threading.Barrier(4, timeout=20)
+    monkeypatch.setattr(store, "touch", lambda spark, path: together.wait())
+    store.touch_many(spark, [f"/marker{i}" for i in range(4)])

@@ -198,3 +198,12 @@ def test_markers_from_the_driver_are_created_at_once(spark, monkeypatch):
     together = threading.Barrier(4, timeout=20)
     monkeypatch.setattr(store, "touch", lambda spark, path: together.wait())
     store.touch_many(spark, [f"/marker{i}" for i in range(4)])
+
+
+def test_newest_minutes_are_read_without_the_others(spark):
+    path = fresh_location(spark, "newest")
+    archives.write_event_archive(_event_rows(spark), path)
+    top = sorted(map(tuple, archives.newest_partitions(spark, path, 2).collect()))
+    assert top == [(1, "01_10_2026_09_49", 1), (2, "01_10_2026_09_48", 1)]
+    assert len(archives.preview_partition(spark, path, "01_10_2026_09_49").inputFiles()) == 1
+    assert archives.preview_partition(spark, path, "01_10_2026_10_00").count() == 0
